@@ -7,6 +7,7 @@ only places that touch session configuration or file locations.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -59,6 +60,11 @@ def shared_dir(spark: SparkSession) -> str:
     return value
 
 
+def new_job_folder(spark: SparkSession, name: str) -> str:
+    """A folder of its own below the shared folder, for one job run's tables and checkpoint."""
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's shared folder, or ``fallback`` when none is configured."""
     value = spark.conf.get(CHECKPOINT_CONF, None)

@@ -203,6 +203,26 @@ def sales_report_order(df: DataFrame) -> DataFrame:
                       F.asc_nulls_last("nation_name"), F.asc_nulls_last("market_segment"))
 
 
+def sales_total(orders: DataFrame, quarter: str = "1996_Q4",
+                sellers: tuple[int, ...] = (7, 42, 99, 123456789)) -> DataFrame:
+    """Sales of each listed seller in one quarter ('YYYY_Qn'), plus their total (seller NULL).
+
+    The quarter becomes a date range that reaches the scan; the seller list is
+    a small parameter table, so a seller without sales still gets a row (0).
+    """
+    year, q = int(quarter[:4]), int(quarter[-1])
+    start = f"{year}-{3 * (q - 1) + 1:02d}-01"
+    end = f"{year + (q == 4)}-{(3 * q) % 12 + 1:02d}-01"
+    in_quarter = orders.filter((F.col("o_orderdate") >= ntz(start)) & (F.col("o_orderdate") < ntz(end))
+                               & F.col("o_custkey").isin(list(sellers)))
+    per_seller = in_quarter.groupBy(F.col("o_custkey").alias("seller_id")).agg(
+        F.sum(F.col("o_totalprice").cast("decimal(18,2)")).alias("_amount"))
+    listed = orders.sparkSession.createDataFrame([(int(s),) for s in sellers], "seller_id bigint")
+    amounts = listed.join(per_seller, "seller_id", "left").select(
+        "seller_id", F.coalesce("_amount", F.lit(0)).cast("decimal(38,2)").alias("amount"))
+    return amounts.rollup("seller_id").agg(F.sum("amount").cast("decimal(38,2)").alias("amount"))
+
+
 def _tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base, n) for n in names]
 
@@ -216,6 +236,21 @@ def revenue_analysis_approx_at(spark: SparkSession, base: str) -> DataFrame:
                             exact=False)
 
 
+def sales_total_at(spark: SparkSession, base: str) -> DataFrame:
+    return sales_total(read_table(spark, base, "orders"))
+
+
+SALES_TOTAL_SQL = """
+WITH listed(seller_id) AS (VALUES (7), (42), (99), (123456789)),
+per AS (
+  SELECT l.seller_id, CAST(coalesce(sum(CAST(o.o_totalprice AS DECIMAL(18,2))), 0) AS DECIMAL(38,2)) AS amount
+  FROM listed l LEFT JOIN orders o
+    ON o.o_custkey = l.seller_id AND year(o.o_orderdate) = 1996 AND quarter(o.o_orderdate) = 4
+  GROUP BY l.seller_id)
+SELECT CAST(seller_id AS BIGINT) AS seller_id, amount FROM per
+UNION ALL SELECT NULL, CAST(sum(amount) AS DECIMAL(38,2)) FROM per
+"""
+
 REVENUE_ANALYSIS_SQL = """
 WITH base AS (
   SELECT CAST(year(o.o_orderdate) AS INTEGER) AS sales_year, r.r_name AS region_name,

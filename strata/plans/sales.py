@@ -54,11 +54,15 @@ def _decade_orders(orders: DataFrame) -> DataFrame:
 
 
 def revenue_analysis(orders: DataFrame, customer: DataFrame, nation: DataFrame, region: DataFrame,
-                     lineitem: DataFrame, exact: bool = True, rsd: float = 0.005) -> DataFrame:
+                     lineitem: DataFrame, exact: bool = True, lg_config_k: int = 14) -> DataFrame:
     """Yearly 1990s revenue (whole millions) and distinct parts, with subtotals.
 
-    ``exact=False`` estimates the distinct part count with HyperLogLog++ at
-    relative standard deviation ``rsd``.
+    Distinct parts are merged up the subtotal levels as mergeable summaries
+    built once per finest group: exact bitmaps of part keys (one 32,768-key
+    bucket each) or, with ``exact=False``, HyperLogLog sketches with
+    ``2**lg_config_k`` buckets. The line-item join is aggregated once, map-side,
+    to (finest group, part bucket); only that small table is expanded into the
+    four grouping sets, so the expansion never touches individual line items.
     """
     o = _decade_orders(orders.select("o_orderkey", "o_custkey", "o_totalprice", "o_orderdate"))
     c = _geography(customer.select("c_custkey", "c_nationkey", "c_mktsegment"), nation, region)
@@ -69,15 +73,24 @@ def revenue_analysis(orders: DataFrame, customer: DataFrame, nation: DataFrame,
                     F.col("n_name").alias("nation_name"), F.col("c_mktsegment").alias("market_segment"),
                     "l_partkey", F.col("o_totalprice").cast("decimal(18,2)").alias("price")))
     keys = ["sales_year", "region_name", "nation_name", "market_segment"]
-    # Map-side combined reduction to one row per finest group and part.
-    reduced = base.groupBy(*keys, "l_partkey").agg(F.sum("price").alias("revenue"))
     sets = [keys, keys[:3], keys[:2], keys[:1]]
-    parts = (F.countDistinct("l_partkey") if exact
-             else F.approx_count_distinct("l_partkey", rsd)).cast("bigint")
-    rolled = _grouping_sets(reduced, sets, keys, [
-        parts.alias("total_items"),
-        F.sum("revenue").alias("revenue"),
-    ], level_of=["region_name", "nation_name", "market_segment"])
+    level_of = ["region_name", "nation_name", "market_segment"]
+    if exact:
+        finest = base.groupBy(*keys, F.bitmap_bucket_number("l_partkey").alias("_bucket")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("l_partkey")).alias("_parts"),
+            F.sum("price").alias("_revenue"))
+        per_bucket = finest.groupingSets([[F.col(k) for k in s] + [F.col("_bucket")] for s in sets],
+                                         *keys, "_bucket").agg(
+            F.bitmap_count(F.bitmap_or_agg("_parts")).alias("_n"), F.sum("_revenue").alias("_revenue"),
+            grouping_level(level_of).alias("level"))
+        rolled = per_bucket.groupBy("level", *keys).agg(F.sum("_n").alias("total_items"),
+                                                        F.sum("_revenue").alias("revenue"))
+    else:
+        finest = base.groupBy(*keys).agg(F.hll_sketch_agg("l_partkey", lg_config_k).alias("_sketch"),
+                                         F.sum("price").alias("_revenue"))
+        rolled = finest.groupingSets([[F.col(k) for k in s] for s in sets], *keys).agg(
+            F.hll_sketch_estimate(F.hll_union_agg("_sketch")).alias("total_items"),
+            F.sum("_revenue").alias("revenue"), grouping_level(level_of).alias("level"))
     rank = F.create_map(*[x for k, (r, _) in REVENUE_LEVELS.items() for x in (F.lit(k), F.lit(r))])
     label = F.create_map(*[x for k, (_, lab) in REVENUE_LEVELS.items() for x in (F.lit(k), F.lit(lab))])
     millions = F.round(F.col("revenue") / F.lit(1000000), 0).cast(WHOLE)
@@ -86,7 +99,7 @@ def revenue_analysis(orders: DataFrame, customer: DataFrame, nation: DataFrame,
                     rank[F.col("level")].cast("int").alias("group_rank"),
                     label[F.col("level")].alias("group_key"),
                     F.col("sales_year").cast("int"), "region_name", "nation_name", "market_segment",
-                    "total_items", millions.alias("total_revenue_in_millions"))
+                    F.col("total_items").cast("bigint"), millions.alias("total_revenue_in_millions"))
             .filter((F.col("total_revenue_in_millions") > 0) & (F.col("total_items") > 0)))
 
 

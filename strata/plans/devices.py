@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import ntz, parse_ymd
 from strata.functions.masks import JSON_MASK
+from strata.operators.partitioning import by_key
 from strata.session import read_table
 
 AS_OF = datetime(2026, 1, 1, 0, 0, 0)
@@ -130,7 +131,7 @@ def first_delivery(events: DataFrame) -> DataFrame:
     """
     best = F.min(F.struct(F.col("ingestion_time"), F.col("event_data").isNull().alias("_null"),
                           F.col("event_data")))
-    return events.groupBy("event_id").agg(best.alias("_b")).select(
+    return by_key(events, "event_id").groupBy("event_id").agg(best.alias("_b")).select(
         "event_id", F.col("_b.event_data").alias("event_data"), F.col("_b.ingestion_time").alias("ingestion_time"))
 
 

@@ -133,52 +133,75 @@ def order_star(orders: DataFrame, customer: DataFrame, nation: DataFrame, region
 def customer_quarter_metrics(star: DataFrame) -> DataFrame:
     """Per customer and quarter: 26 measures of orders, variety, money and habits.
 
-    Money is rounded to 0.01 million per customer-quarter, as the report defines.
-    Distinct counts use ``count(distinct)``; customer-quarter groups are small.
+    Money is rounded to 0.01 million per customer-quarter, as the report
+    defines. Instead of twelve ``count(distinct)`` columns, which would copy
+    every line item once per distinct column, the measures come from four
+    aggregations joined on (customer, year, quarter):
+
+    * line measures, the three favourites (``mode``) and the distinct brands,
+      makers and ship modes -- small fixed domains, so their sets stay small;
+    * order measures from one row per order (orders, urgent, low-priority,
+      completed, open, with returns, active months);
+    * distinct parts and distinct suppliers, each de-duplicated on its own key.
+
+    Each aggregation combines map-side and is keyed by value as well as by
+    customer, so a customer with a large share of the rows is still spread.
     """
     def money(name):
         return F.col(name).cast("decimal(18,2)")
 
-    def order_if(cond):
-        return F.countDistinct(F.when(cond, F.col("o_orderkey")))
-
     def millions(total):
         return F.round(total / F.lit(1000000), 2)
 
+    key = ["c_custkey", "order_year", "order_quarter"]
+    rows = (star.withColumn("order_year", F.year("o_orderdate"))
+            .withColumn("order_quarter", F.quarter("o_orderdate")))
     first_date, last_date = F.min("o_orderdate"), F.max("o_orderdate")
-    return (star
-            .withColumn("order_year", F.year("o_orderdate"))
-            .withColumn("order_quarter", F.quarter("o_orderdate"))
-            .groupBy("c_custkey", F.col("c_name").alias("customer_name"),
-                     F.col("c_acctbal").alias("account_balance"), F.col("c_mktsegment").alias("market_segment"),
-                     F.col("r_name").alias("region_name"), F.col("n_name").alias("nation_name"),
-                     "order_year", "order_quarter")
-            .agg(F.countDistinct("o_orderkey").alias("total_orders"),
-                 F.countDistinct("l_partkey").alias("unique_parts_purchased"),
-                 F.countDistinct("l_suppkey").alias("unique_suppliers"),
-                 F.countDistinct("p_brand").alias("unique_brands"),
-                 F.countDistinct("p_mfgr").alias("unique_manufacturers"),
-                 millions(F.sum(money("o_totalprice"))).alias("total_order_value_millions"),
-                 millions(F.sum(money("l_extendedprice"))).alias("total_extended_price_millions"),
-                 F.round(F.avg(money("o_totalprice")), 2).alias("avg_order_value"),
-                 F.round(F.avg(money("l_extendedprice")), 2).alias("avg_line_item_value"),
-                 millions(F.sum(money("l_discount") * money("l_extendedprice"))).alias("total_discount_millions"),
-                 millions(F.sum(money("l_tax") * money("l_extendedprice"))).alias("total_tax_millions"),
-                 F.sum("l_quantity").alias("total_quantity_ordered"),
-                 F.avg("l_quantity").alias("avg_quantity_per_line"),
-                 order_if(F.col("o_orderpriority") == "1-URGENT").alias("urgent_orders"),
-                 order_if(F.col("o_orderpriority") == "5-LOW").alias("low_priority_orders"),
-                 order_if(F.col("o_orderstatus") == "F").alias("completed_orders"),
-                 order_if(F.col("o_orderstatus") == "O").alias("open_orders"),
-                 F.countDistinct("l_shipmode").alias("unique_shipping_modes"),
-                 order_if(F.col("l_returnflag") == "R").alias("orders_with_returns"),
-                 first_date.cast("date").alias("first_order_date"),
-                 last_date.cast("date").alias("last_order_date"),
-                 F.datediff(last_date.cast("date"), first_date.cast("date")).alias("customer_lifetime_days"),
-                 F.countDistinct(F.month("o_orderdate")).alias("active_months"),
-                 F.mode("p_brand", deterministic=True).alias("most_purchased_brand"),
-                 F.mode("p_mfgr", deterministic=True).alias("most_used_manufacturer"),
-                 F.mode("l_shipmode", deterministic=True).alias("preferred_shipping_mode")))
+    lines = rows.groupBy(*key, F.col("c_name").alias("customer_name"),
+                         F.col("c_acctbal").alias("account_balance"), F.col("c_mktsegment").alias("market_segment"),
+                         F.col("r_name").alias("region_name"), F.col("n_name").alias("nation_name")).agg(
+        F.size(F.collect_set("p_brand")).cast("bigint").alias("unique_brands"),
+        F.size(F.collect_set("p_mfgr")).cast("bigint").alias("unique_manufacturers"),
+        millions(F.sum(money("o_totalprice"))).alias("total_order_value_millions"),
+        millions(F.sum(money("l_extendedprice"))).alias("total_extended_price_millions"),
+        F.round(F.avg(money("o_totalprice")), 2).alias("avg_order_value"),
+        F.round(F.avg(money("l_extendedprice")), 2).alias("avg_line_item_value"),
+        millions(F.sum(money("l_discount") * money("l_extendedprice"))).alias("total_discount_millions"),
+        millions(F.sum(money("l_tax") * money("l_extendedprice"))).alias("total_tax_millions"),
+        F.sum("l_quantity").alias("total_quantity_ordered"),
+        F.avg("l_quantity").alias("avg_quantity_per_line"),
+        F.size(F.collect_set("l_shipmode")).cast("bigint").alias("unique_shipping_modes"),
+        first_date.cast("date").alias("first_order_date"),
+        last_date.cast("date").alias("last_order_date"),
+        F.datediff(last_date.cast("date"), first_date.cast("date")).alias("customer_lifetime_days"),
+        F.mode("p_brand", deterministic=True).alias("most_purchased_brand"),
+        F.mode("p_mfgr", deterministic=True).alias("most_used_manufacturer"),
+        F.mode("l_shipmode", deterministic=True).alias("preferred_shipping_mode"))
+    per_order = rows.groupBy(*key, "o_orderkey").agg(
+        F.first("o_orderpriority").alias("_priority"), F.first("o_orderstatus").alias("_status"),
+        F.month(F.first("o_orderdate")).alias("_month"), F.max(F.col("l_returnflag") == "R").alias("_returned"))
+    orders = per_order.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.count_if(F.col("_priority") == "1-URGENT").alias("urgent_orders"),
+        F.count_if(F.col("_priority") == "5-LOW").alias("low_priority_orders"),
+        F.count_if(F.col("_status") == "F").alias("completed_orders"),
+        F.count_if(F.col("_status") == "O").alias("open_orders"),
+        F.count_if("_returned").alias("orders_with_returns"),
+        F.size(F.collect_set("_month")).cast("bigint").alias("active_months"))
+    parts = (rows.filter(F.col("l_partkey").isNotNull()).select(*key, "l_partkey").distinct()
+             .groupBy(*key).agg(F.count(F.lit(1)).alias("unique_parts_purchased")))
+    suppliers = (rows.filter(F.col("l_suppkey").isNotNull()).select(*key, "l_suppkey").distinct()
+                 .groupBy(*key).agg(F.count(F.lit(1)).alias("unique_suppliers")))
+    joined = lines.join(orders, key).join(parts, key, "left").join(suppliers, key, "left")
+    return joined.select(
+        "c_custkey", "customer_name", "account_balance", "market_segment", "region_name", "nation_name",
+        *key[1:], "total_orders", F.coalesce("unique_parts_purchased", F.lit(0)).alias("unique_parts_purchased"),
+        F.coalesce("unique_suppliers", F.lit(0)).alias("unique_suppliers"), "unique_brands", "unique_manufacturers",
+        "total_order_value_millions", "total_extended_price_millions", "avg_order_value", "avg_line_item_value",
+        "total_discount_millions", "total_tax_millions", "total_quantity_ordered", "avg_quantity_per_line",
+        "urgent_orders", "low_priority_orders", "completed_orders", "open_orders", "unique_shipping_modes",
+        "orders_with_returns", "first_order_date", "last_order_date", "customer_lifetime_days", "active_months",
+        "most_purchased_brand", "most_used_manufacturer", "preferred_shipping_mode")
 
 
 def customer_analysis(metrics: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import starts_json_array, strip_bom
+from strata.operators.partitioning import by_key
 
 INVALID_JSON = "invalid_json"
 DUPLICATE_KEY = "duplicate_key"
@@ -30,7 +31,9 @@ DUPLICATE_KEY = "duplicate_key"
 def once_per_file(files: DataFrame) -> DataFrame:
     """One row per (file_name, content): earliest ``last_modified`` and the content's MD5."""
     keyed = files.select("file_name", "last_modified", "content", F.md5(F.col("content")).alias("file_md5"))
-    return keyed.groupBy("file_name", "file_md5").agg(
+    # Partitioned by file name: serves this de-duplication and later per-file windows, and keeps
+    # the CPU-heavy parsing that follows spread over all cores.
+    return by_key(keyed, "file_name").groupBy("file_name", "file_md5").agg(
         F.min("last_modified").alias("last_modified"), F.first("content").alias("content"))
 
 

@@ -69,14 +69,15 @@ def dense_sequence(df: DataFrame, order: Sequence[Column], name: str = "seq", st
 def lookup_or_all(df: DataFrame, key: str, value) -> DataFrame:
     """Rows whose ``key`` equals ``value``, or every row when none matches.
 
-    The match count is a one-row aggregate joined back to every row, so the
-    decision stays inside the plan. A NULL value returns no rows.
+    The match count is an uncorrelated scalar subquery (one aggregate over
+    the table), so the decision stays inside the plan. A NULL value returns
+    no rows.
     """
     if value is None:
         return df.limit(0)
     hit = F.col(key) == F.lit(value)
-    matches = df.agg(F.count_if(hit).alias("_matches"))
-    return df.crossJoin(F.broadcast(matches)).filter(hit | (F.col("_matches") == 0)).drop("_matches")
+    matches = df.agg(F.count_if(hit)).scalar()
+    return df.filter(hit | (matches == 0))
 
 
 def null_safe_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:

@@ -1,0 +1,36 @@
+"""Stage a reused intermediate as a table when its inputs are large.
+
+When several aggregations read the same expensive join, Spark recomputes the
+join for each one: their column pruning differs, so no exchange is shared.
+For small inputs recomputing is cheaper than writing; for large ones the join
+is written once to the shared folder and each aggregation reads only the
+columns it needs from that table. Writing also cuts the lineage, so a lost
+executor does not send the job back through the joins.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from strata.session import new_job_folder
+
+DEFAULT_THRESHOLD = 8 << 30
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files a DataFrame reads (listed, not read)."""
+    files = df.inputFiles()
+    if not files:
+        return 0
+    sizes = df.sparkSession.read.format("binaryFile").load(files).agg(F.sum("length"))
+    return int(sizes.first()[0] or 0)
+
+
+def stage_if_large(df: DataFrame, name: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Return ``df`` itself for small inputs, else a read of it written below the shared folder."""
+    if input_bytes(df) < threshold:
+        return df
+    path = new_job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

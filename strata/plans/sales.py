@@ -67,8 +67,9 @@ def revenue_analysis(orders: DataFrame, customer: DataFrame, nation: DataFrame,
     o = _decade_orders(orders.select("o_orderkey", "o_custkey", "o_totalprice", "o_orderdate"))
     c = _geography(customer.select("c_custkey", "c_nationkey", "c_mktsegment"), nation, region)
     line = lineitem.select("l_orderkey", "l_partkey")
-    base = (line.join(o, F.col("l_orderkey") == F.col("o_orderkey"))
-            .join(c, F.col("o_custkey") == F.col("c_custkey"))
+    # Orders meet customers at order level first, so line-level rows are shuffled only once.
+    placed = o.join(c, F.col("o_custkey") == F.col("c_custkey"))
+    base = (line.join(placed, F.col("l_orderkey") == F.col("o_orderkey"))
             .select(F.year("o_orderdate").alias("sales_year"), F.col("r_name").alias("region_name"),
                     F.col("n_name").alias("nation_name"), F.col("c_mktsegment").alias("market_segment"),
                     "l_partkey", F.col("o_totalprice").cast("decimal(18,2)").alias("price")))
@@ -124,8 +125,8 @@ def order_star(orders: DataFrame, customer: DataFrame, nation: DataFrame, region
                          "l_discount", "l_tax", "l_returnflag", "l_shipmode")
     p = part.select("p_partkey", "p_brand", "p_mfgr")
     s = supplier.select("s_suppkey")
-    return (li.join(o, F.col("l_orderkey") == F.col("o_orderkey"))
-            .join(c, F.col("o_custkey") == F.col("c_custkey"))
+    placed = o.join(c, F.col("o_custkey") == F.col("c_custkey"))
+    return (li.join(placed, F.col("l_orderkey") == F.col("o_orderkey"))
             .join(p, F.col("l_partkey") == F.col("p_partkey"))
             .join(s, F.col("l_suppkey") == F.col("s_suppkey")))
 

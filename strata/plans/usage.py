@@ -179,14 +179,23 @@ def telemetry_cost(usage: DataFrame) -> DataFrame:
                          F.round(credits * F.lit(3.0), 2).cast("double").alias("total_dollars"))
 
 
-def telemetry_messages(events: DataFrame) -> DataFrame:
+# Log severities from least to most severe.
+SEVERITIES = ("TRACE", "DEBUG", "INFO", "WARN", "ERROR", "FATAL")
+
+
+def telemetry_messages(events: DataFrame, min_level: str | None = None) -> DataFrame:
     """Distinct (type, time, executable, severity, message) of the event table.
 
     Attribute keys contain dots, so the executable is read with a bracketed
-    path (one key named ``exec.name``).
+    path (one key named ``exec.name``). ``min_level`` keeps only log records at
+    or above a severity, the way a log-level setting would.
     """
     attrs = F.try_parse_json("resource_attributes")
     record = F.try_parse_json("record")
+    if min_level is not None:
+        rank = F.array_position(F.array(*[F.lit(s) for s in SEVERITIES]),
+                                F.try_variant_get(record, "$.severity_text", "string"))
+        events = events.filter(rank >= SEVERITIES.index(min_level.upper()) + 1)
     return events.select(
         "record_type", F.col("timestamp").alias("time"),
         F.try_variant_get(attrs, '$["exec.name"]', "string").alias("executable"),

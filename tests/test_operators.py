@@ -124,3 +124,31 @@ def test_stage_if_large(spark, sf001):
     assert stage_if_large(orders, "small", threshold=size + 1) is orders
     staged = stage_if_large(orders.select("o_orderkey"), "big", threshold=1)
     assert staged is not orders and staged.count() == orders.count()
+
+
+def test_read_stage_from_files(spark, scratch):
+    import gzip
+    import os
+
+    from strata.plans import air_quality
+    from strata.sources.stage_files import read_stage
+
+    root = os.path.join(scratch.replace("file:", ""), "stage")
+    os.makedirs(os.path.join(root, "aqi", "2024"), exist_ok=True)
+    doc = '{"records":[{"last_update":"01-01-2024 01:00:00","pollutant_id":"CO","pollutant_avg":"7"}],"total":1}'
+    with open(os.path.join(root, "aqi", "2024", "a.json"), "w") as fh:
+        fh.write(doc)
+    with gzip.open(os.path.join(root, "aqi", "2024", "b.json.gz"), "wt") as fh:
+        fh.write(doc.replace("01:00:00", "02:00:00"))
+    files = read_stage(spark, root, r"aqi/.*[.]json(\.gz)?")
+    assert sorted(r.file_name for r in files.collect()) == ["aqi/2024/a.json", "aqi/2024/b.json.gz"]
+    assert air_quality.raw_documents(files).count() == 2
+
+
+def test_telemetry_min_level(spark):
+    from strata.plans import usage
+
+    rows = [("LOG", None, "{}", '{"severity_text":"%s"}' % s, '"m"') for s in ("DEBUG", "WARN", "FATAL")]
+    events = spark.createDataFrame(rows, "record_type string, timestamp timestamp_ntz, resource_attributes string, "
+                                         "record string, value string")
+    assert sorted(r.severity for r in usage.telemetry_messages(events, "warn").collect()) == ["FATAL", "WARN"]

@@ -72,14 +72,12 @@ def _i(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "int")
 
 
-def match_detail(current: DataFrame) -> DataFrame:
-    """One clean row per current match."""
-    i = F.col("info")
+def _detail_columns(i: Column) -> list[Column]:
     event_date = parse_ymd(_s(i, "$.dates[0]"))
     winner, result = _s(i, "$.outcome.winner"), _s(i, "$.outcome.result")
     decision = _s(i, "$.toss.decision")
-    return current.select(
-        "stg_file_name", _i(i, "$.match_type_number").alias("match_type_number"),
+    return [
+        F.col("stg_file_name"), _i(i, "$.match_type_number").alias("match_type_number"),
         _s(i, "$.event.name").alias("event_name"),
         F.coalesce(_s(i, "$.event.match_number"), _s(i, "$.event.stage"), F.lit("NA")).alias("match_stage"),
         event_date.alias("event_date"), F.year(event_date).alias("event_year"),
@@ -92,7 +90,12 @@ def match_detail(current: DataFrame) -> DataFrame:
         F.coalesce(winner, F.lit("NA")).alias("winner"),
         _s(i, "$.toss.winner").alias("toss_winner"),
         F.concat(F.upper(F.substring(decision, 1, 1)), F.lower(F.substring(decision, 2, 1 << 30)))
-        .alias("toss_decision"))
+        .alias("toss_decision")]
+
+
+def match_detail(current: DataFrame) -> DataFrame:
+    """One clean row per current match."""
+    return current.select(*_detail_columns(F.col("info")))
 
 
 def match_players(current: DataFrame) -> DataFrame:
@@ -208,8 +211,14 @@ SIDE_MEASURES = ("overs_played", "bowls_played", "extra_bowls_played", "extra_ru
                  "total_score", "wicket_lost")
 
 
-def match_fact(current: DataFrame, detail: DataFrame) -> DataFrame:
-    """Per match, both sides' overs, balls, extras, boundaries, score and wickets."""
+def match_fact(current: DataFrame, detail: DataFrame | None = None) -> DataFrame:
+    """Per match, both sides' overs, balls, extras, boundaries, score and wickets.
+
+    Match-level columns come from one projection of the current documents and
+    side measures from one aggregation of their balls; the two meet in joins
+    on the (small) match rows. ``detail`` is accepted for symmetry but the
+    match columns are derived here in the same pass as the over settings.
+    """
     b = balls(current)
     per_side = b.groupBy("stg_file_name", "team").agg(
         F.countDistinct("over").alias("overs_played"), F.count(F.lit(1)).alias("bowls_played"),
@@ -217,9 +226,9 @@ def match_fact(current: DataFrame, detail: DataFrame) -> DataFrame:
         F.sum("extra_runs").alias("extra_runs_scored"), F.count_if(F.col("runs") == 4).alias("fours"),
         F.count_if(F.col("runs") == 6).alias("sixes"), F.sum("total").alias("total_score"),
         F.sum(F.coalesce(F.size("_wickets"), F.lit(0))).alias("wicket_lost"))
-    info = current.select("stg_file_name", _i(F.col("info"), "$.overs").alias("total_overs"),
-                          _i(F.col("info"), "$.balls_per_over").alias("balls_per_over"))
-    fact = detail.join(info, "stg_file_name", "left")
+    i = F.col("info")
+    fact = current.select(*_detail_columns(i), _i(i, "$.overs").alias("total_overs"),
+                          _i(i, "$.balls_per_over").alias("balls_per_over"))
     for side, team_col in (("a", "first_team"), ("b", "second_team")):
         s = per_side.select(F.col("stg_file_name").alias("_f"), F.col("team").alias("_t"),
                             *[F.col(m).alias(f"{m}_{side}") for m in SIDE_MEASURES])
@@ -309,8 +318,7 @@ def match_type_dim_at(spark: SparkSession, base: str) -> DataFrame:
 
 
 def match_fact_at(spark: SparkSession, base: str) -> DataFrame:
-    cur = _current(spark, base)
-    return match_fact(cur, match_detail(cur))
+    return match_fact(_current(spark, base))
 
 
 def match_star_checks_at(spark: SparkSession, base: str) -> DataFrame:

@@ -24,7 +24,8 @@ def by_key(df: DataFrame, *keys: str) -> DataFrame:
 
     A following aggregation or window on the same keys reuses this
     partitioning, so this replaces that operator's shuffle rather than adding
-    one.
+    one. Spark drops a repartition that repeats its input's partitioning, so
+    to spread rows after a keyed step, partition on a different key set.
     """
     return df.repartition(work_partitions(df), *keys)
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import parse_ymd, strip_null_members
+from strata.operators.partitioning import by_key
 from strata.operators.quality import rows_with_duplicate_key
 from strata.operators.relational import dense_sequence
 from strata.session import read_table
@@ -59,7 +60,10 @@ def skipped_matches(files: DataFrame) -> DataFrame:
 def current_matches(raw: DataFrame) -> DataFrame:
     """Documents of the latest version of each file name, with ``info`` and ``innings`` as variants."""
     w = Window.partitionBy("stg_file_name").orderBy(F.col("stg_modified_ts").desc())
-    latest = raw.withColumn("_r", F.rank().over(w)).filter(F.col("_r") == 1).drop("_r")
+    # A rank-one filter is limited per task before the window's shuffle, so many versions of one name
+    # are not sorted together; the surviving documents are spread again for the flattening.
+    latest = by_key(raw.withColumn("_r", F.rank().over(w)).filter(F.col("_r") == 1).drop("_r"),
+                    "stg_file_name", "stg_file_row_number")
     return latest.select("stg_file_name", "stg_file_row_number", F.try_parse_json("info").alias("info"),
                          F.try_parse_json("innings").alias("innings"))
 

@@ -126,13 +126,15 @@ class DeviceRun:
 def first_delivery(events: DataFrame) -> DataFrame:
     """One row per event id: the earliest ingestion, ties to the smallest payload text.
 
-    A ``min`` over a struct is a plain aggregate, so a redelivered hot id is
-    combined map-side instead of being sorted in one task.
+    A ``min`` over a struct is a plain aggregate, so a heavily redelivered id
+    is combined map-side instead of being sorted in one task.
     """
     best = F.min(F.struct(F.col("ingestion_time"), F.col("event_data").isNull().alias("_null"),
                           F.col("event_data")))
-    return by_key(events, "event_id").groupBy("event_id").agg(best.alias("_b")).select(
+    firsts = events.groupBy("event_id").agg(best.alias("_b")).select(
         "event_id", F.col("_b.event_data").alias("event_data"), F.col("_b.ingestion_time").alias("ingestion_time"))
+    # One row per id now; spread those rows so the JSON parsing that follows uses every core.
+    return by_key(firsts, "event_id", "ingestion_time")
 
 
 def metric_summary(events: DataFrame) -> DataFrame:

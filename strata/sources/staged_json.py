@@ -31,9 +31,9 @@ DUPLICATE_KEY = "duplicate_key"
 def once_per_file(files: DataFrame) -> DataFrame:
     """One row per (file_name, content): earliest ``last_modified`` and the content's MD5."""
     keyed = files.select("file_name", "last_modified", "content", F.md5(F.col("content")).alias("file_md5"))
-    # Partitioned by file name: serves this de-duplication and later per-file windows, and keeps
-    # the CPU-heavy parsing that follows spread over all cores.
-    return by_key(keyed, "file_name").groupBy("file_name", "file_md5").agg(
+    # Partitioned by name and content hash: serves this de-duplication, spreads many versions of one
+    # file name over tasks, and keeps the CPU-heavy parsing that follows on all cores.
+    return by_key(keyed, "file_name", "file_md5").groupBy("file_name", "file_md5").agg(
         F.min("last_modified").alias("last_modified"), F.first("content").alias("content"))
 
 

@@ -206,10 +206,15 @@ def customer_quarter_metrics(star: DataFrame) -> DataFrame:
 
 
 def customer_analysis(metrics: DataFrame) -> DataFrame:
-    """Roll customer-quarter metrics up by year, quarter and geography (four levels)."""
+    """Roll customer-quarter metrics up by year, quarter and geography (four levels).
+
+    Every level keeps year and quarter, and a customer's region, nation and
+    segment are fixed, so each customer contributes exactly one metrics row to
+    a group: distinct customers is the row count, with no distinct expansion.
+    """
     keys = ["order_year", "order_quarter", "region_name", "nation_name", "market_segment"]
     sets = [keys, keys[:4], keys[:3], keys[:2]]
-    customers = F.countDistinct("c_custkey")
+    customers = F.count("c_custkey")
     rolled = _grouping_sets(metrics, sets, keys, [
         customers.alias("unique_customers"),
         F.sum("total_orders").alias("total_orders_all"),

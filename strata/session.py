@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+LOCAL_DRIVER_MEMORY = "12g"
 
 # Settings every job relies on: AQE for runtime re-planning and skew handling,
 # UTC so that timestamp parsing never depends on the machine's zone.
@@ -33,6 +34,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # In local mode every task and every broadcast lives in the driver's heap; the 1 GiB
+        # default is too small for several concurrent broadcast joins.
+        conf["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -41,9 +46,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+_TABLES: dict[tuple[int, str], DataFrame] = {}
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one Parquet table stored as ``<base>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(base, f"{name}.parquet"))
+    """Read one Parquet table stored as ``<base>/<name>.parquet``.
+
+    The DataFrame (a plan, not data) is reused per session and path, so the
+    footer read that resolves its schema runs once rather than per query.
+    """
+    path = os.path.join(base, f"{name}.parquet")
+    key = (id(spark), path)
+    if key not in _TABLES:
+        _TABLES[key] = spark.read.parquet(path)
+    return _TABLES[key]
 
 
 def shared_dir(spark: SparkSession) -> str:

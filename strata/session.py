@@ -57,9 +57,10 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """
     path = os.path.join(base, f"{name}.parquet")
     key = (id(spark), path)
-    if key not in _TABLES:
-        _TABLES[key] = spark.read.parquet(path)
-    return _TABLES[key]
+    cached = _TABLES.get(key)
+    if cached is None or cached.sparkSession is not spark:
+        cached = _TABLES[key] = spark.read.parquet(path)
+    return cached
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -96,18 +96,18 @@ def list_stage(files: DataFrame, prefix: str = "", pattern: str | None = None,
     """File manifest narrowed by prefix and anchored pattern, optionally within a byte budget.
 
     The byte budget keeps files in name order while the running total of
-    their sizes stays within ``size_limit``; the running total is a window
-    over the manifest, which holds one row per file.
+    their sizes stays within ``size_limit``; the running total is computed
+    without gathering the manifest into one task.
     """
-    from pyspark.sql import Window
+    from strata.operators.relational import running_total
 
     m = files.select("file_name", "last_modified", F.length("content").alias("size"))
     m = m.filter(F.col("file_name").startswith(prefix))
     if pattern:
         m = m.filter(F.col("file_name").rlike(f"^(?:{pattern})$"))
     if size_limit is not None:
-        running = F.sum("size").over(Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, 0))
-        m = m.withColumn("_running", running).filter(F.col("_running") <= size_limit).drop("_running")
+        m = running_total(m, [F.col("file_name")], "size", "_running")
+        m = m.filter(F.col("_running") <= size_limit).drop("_running")
     return m
 
 

@@ -66,6 +66,26 @@ def dense_sequence(df: DataFrame, order: Sequence[Column], name: str = "seq", st
             .drop("_pid", "_local", "_offset"))
 
 
+def running_total(df: DataFrame, order: Sequence[Column], value: str, name: str = "running_total") -> DataFrame:
+    """Cumulative sum of ``value`` in a total ``order``, without a single-partition window.
+
+    Rows are range-partitioned on the order; each partition sums locally and
+    adds the total of all earlier partitions (a table of one row per
+    partition, so its broadcast is bounded by the partition count).
+    """
+    sort_cols = list(order)
+    ranged = df.repartitionByRange(*sort_cols).withColumn("_pid", F.spark_partition_id())
+    local = F.sum(value).over(Window.partitionBy("_pid").orderBy(*sort_cols)
+                              .rowsBetween(Window.unboundedPreceding, 0))
+    totals = ranged.groupBy("_pid").agg(F.sum(value).alias("_t"))
+    offsets = totals.withColumn("_offset", F.coalesce(
+        F.sum("_t").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (ranged.withColumn("_local", local)
+            .join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
+            .withColumn(name, F.col("_offset") + F.col("_local"))
+            .drop("_pid", "_local", "_offset"))
+
+
 def lookup_or_all(df: DataFrame, key: str, value) -> DataFrame:
     """Rows whose ``key`` equals ``value``, or every row when none matches.
 
@@ -74,7 +94,7 @@ def lookup_or_all(df: DataFrame, key: str, value) -> DataFrame:
     no rows.
     """
     if value is None:
-        return df.limit(0)
+        return df.filter(F.lit(False))
     hit = F.col(key) == F.lit(value)
     matches = df.agg(F.count_if(hit)).scalar()
     return df.filter(hit | (matches == 0))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import masks
+from strata.operators.changes import VersionedTable, add_column_backfill
 from strata.operators.masking import apply_masks, mask_by_tag, masked_view, with_tags
 from strata.operators.quality import null_counts
 from strata.operators.relational import dense_sequence, lookup_or_all
@@ -42,6 +43,13 @@ def card_providers(holders: DataFrame) -> DataFrame:
     return holders.select("customer_id", masks.card_provider(F.col("credit_card_number")).alias("credit_card_provider"))
 
 
+def store_card_provider(table: VersionedTable) -> str:
+    """Add ``credit_card_provider`` to the stored holder table and fill it for existing rows."""
+    current = table.read()
+    return table.publish(add_column_backfill(current, "credit_card_provider",
+                                             masks.card_provider(F.col("credit_card_number"))))
+
+
 def masked_holders(holders: DataFrame, ctx: RunContext) -> DataFrame:
     """The holder table as ``ctx.role`` sees it at ``ctx.as_of``."""
     return apply_masks(with_card_provider(holders), HOLDER_POLICIES, ctx)

@@ -272,6 +272,67 @@ def star_checks(current: DataFrame, detail: DataFrame, players: DataFrame) -> Da
     return out if out is not None else spark.createDataFrame([], "check_name string, failing_rows bigint")
 
 
+UNKNOWN_TEAM_ID = 0
+
+
+def _team_key(teams: DataFrame, name_col: str, alias: str) -> tuple[DataFrame, Column]:
+    t = teams.select(F.col("team_name").alias(f"_{alias}_name"), F.col("team_id").alias(alias))
+    return t, F.col(name_col) == F.col(f"_{alias}_name")
+
+
+def keyed_match_fact(current: DataFrame, fact: DataFrame, detail: DataFrame, dates: DataFrame, teams: DataFrame,
+                     venues: DataFrame, kinds: DataFrame, referees: DataFrame) -> DataFrame:
+    """The match fact with surrogate keys into the date, team, venue, match-type and official dimensions.
+
+    Team keys cover both sides, the toss winner and the winner; a winner of
+    'NA' (a tie or no result) or a team missing from the dimension maps to
+    the unknown member ``UNKNOWN_TEAM_ID``. The official key is the match's
+    first listed referee. Every join is a left join on a dimension, so no
+    fact row is lost.
+    """
+    out = fact.join(detail.select("stg_file_name", F.coalesce("city", F.lit("NA")).alias("_city")),
+                    "stg_file_name", "left")
+    out = out.join(dates.select(F.col("full_dt").alias("_dt"), "date_id"), F.col("event_date") == F.col("_dt"),
+                   "left").drop("_dt")
+    for name_col, alias in (("team_a", "team_a_id"), ("team_b", "team_b_id"), ("toss_winner", "toss_winner_id"),
+                            ("winner", "winner_id")):
+        t, cond = _team_key(teams, name_col, alias)
+        out = out.join(t, cond, "left").drop(f"_{alias}_name").withColumn(
+            alias, F.coalesce(F.col(alias), F.lit(UNKNOWN_TEAM_ID)))
+    out = out.join(venues.select(F.col("venue_name").alias("_v"), F.col("city").alias("_vc"), "venue_id"),
+                   (F.col("venue") == F.col("_v")) & (F.col("_city") == F.col("_vc")), "left").drop("_v", "_vc", "_city")
+    out = out.join(kinds.select(F.col("match_type").alias("_mt"), "match_type_id"),
+                   F.col("match_type") == F.col("_mt"), "left").drop("_mt")
+    first_ref = current.select(F.col("stg_file_name").alias("_f"),
+                               _s(F.col("info"), "$.officials.match_referees[0]").alias("_ref"))
+    refs = referees.filter(F.col("referee_type") == "match_referee").select(
+        F.col("referee_name").alias("_rn"), F.col("referee_id").alias("match_referee_id"))
+    out = (out.join(first_ref, F.col("stg_file_name") == F.col("_f"), "left")
+           .join(refs, F.col("_ref") == F.col("_rn"), "left").drop("_f", "_ref", "_rn"))
+    return out
+
+
+def keyed_delivery_fact(current: DataFrame, deliveries: DataFrame, detail: DataFrame, teams: DataFrame,
+                        players: DataFrame) -> DataFrame:
+    """The delivery fact with team and player keys.
+
+    The batter and non-striker belong to the batting team; the bowler to the
+    fielding team, the other of the match's two teams.
+    """
+    sides = detail.select(F.col("stg_file_name").alias("_f"), "first_team", "second_team")
+    d = deliveries.join(sides, F.col("stg_file_name") == F.col("_f"), "left").drop("_f")
+    d = d.withColumn("_fielding", F.when(F.col("team") == F.col("first_team"), F.col("second_team"))
+                     .otherwise(F.col("first_team"))).drop("first_team", "second_team")
+    t, cond = _team_key(teams, "team", "team_id")
+    d = d.join(t, cond, "left").drop("_team_id_name")
+    for role, team_col in (("batter", "team"), ("non_striker", "team"), ("bowler", "_fielding")):
+        p = players.select(F.col("team_name").alias(f"_{role}_t"), F.col("player_name").alias(f"_{role}_p"),
+                           F.col("player_id").alias(f"{role}_id"))
+        d = d.join(p, (F.col(team_col) == F.col(f"_{role}_t")) & (F.col(role) == F.col(f"_{role}_p")), "left") \
+            .drop(f"_{role}_t", f"_{role}_p")
+    return d.drop("_fielding")
+
+
 def _current(spark: SparkSession, base: str) -> DataFrame:
     return current_matches(match_raw(read_table(spark, base, "match_files")))
 

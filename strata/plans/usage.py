@@ -149,6 +149,11 @@ def daily_cost_alert(metering: DataFrame, as_of: datetime = AS_OF, rate: float =
             .filter(F.col("daily_cost") > F.lit(limit)))
 
 
+def cost_alert_raised(alerts: DataFrame) -> bool:
+    """True when the cost check produced at least one day over the limit (reads one row at most)."""
+    return not alerts.isEmpty()
+
+
 def _plain_decimal(value) -> "F.Column":
     text = F.round(value, 2).cast("decimal(38,2)").cast("string")
     return F.regexp_replace(text, r"\.?0+$", "")

@@ -85,3 +85,17 @@ def test_masked_copies_per_role(spark, sf001, scratch):
     public = spark.read.parquet(paths["PUBLIC"])
     assert public.filter(F.col("ssn") != "***MASKED***").count() == 0
     assert RunContext().role == "PUBLIC"
+
+
+def test_cost_alert_and_provider_backfill(spark, sf001, scratch):
+    from strata.operators.changes import VersionedTable
+
+    metering = read_table(spark, sf001, "warehouse_metering")
+    alerts = usage.daily_cost_alert(metering)
+    assert usage.cost_alert_raised(alerts) == (alerts.count() > 0)
+    table = VersionedTable(spark, os.path.join(scratch, "holders"))
+    table.publish(read_table(spark, sf001, "account_holders"))
+    accounts.store_card_provider(table)
+    stored = table.read()
+    assert "credit_card_provider" in stored.columns
+    assert stored.filter(F.col("credit_card_provider").isNull()).count() == 0

@@ -82,10 +82,34 @@ def parse_ymd_hms(text: Column) -> Column:
     return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
 
 
+# Characters JSON allows around a value.
+JSON_WHITESPACE = " \t\n\r"
+
+
+def _json_trim(text: Column) -> Column:
+    return F.btrim(text, F.lit(JSON_WHITESPACE))
+
+
 def starts_json_array(text: Column) -> Column:
     """True when already-validated JSON text is an array (first non-blank character)."""
-    return F.ltrim(text).startswith("[")
+    return _json_trim(text).startswith("[")
 
 
 def starts_json_object(text: Column) -> Column:
-    return F.ltrim(text).startswith("{")
+    return _json_trim(text).startswith("{")
+
+
+def closes_its_bracket(text: Column) -> Column:
+    """An object or array text must end with its closing bracket (trailing whitespace allowed).
+
+    Spark's JSON parsers stop after the first complete value, so text such as
+    ``{"a":1} x`` would otherwise parse; this catches such trailing content.
+    """
+    t = _json_trim(text)
+    first, last = F.substring(t, 1, 1), F.right(t, F.lit(1))
+    return F.when(first == "{", last == "}").when(first == "[", last == "]").otherwise(F.lit(True))
+
+
+def parse_json_strict(text: Column) -> Column:
+    """``try_parse_json`` that also rejects trailing content after an object or array."""
+    return F.when(closes_its_bracket(text), F.try_parse_json(text))

@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.columns import ntz, parse_ymd
+from strata.functions.columns import ntz, parse_json_strict, parse_ymd, starts_json_object
 from strata.functions.masks import JSON_MASK
 from strata.operators.partitioning import by_key
 from strata.session import read_table
@@ -40,8 +40,8 @@ def _numeric(value: Column) -> Column:
 def extract_metrics(events: DataFrame, run_id: int = 1) -> DataFrame:
     """One row per element of a valid payload's non-empty ``metrics`` array."""
     # A parsed payload whose first character is '{' is a JSON object.
-    parsed = (events.filter(F.ltrim("event_data").startswith("{"))
-              .select(F.try_parse_json("event_data").alias("_v"))
+    parsed = (events.filter(starts_json_object(F.col("event_data")))
+              .select(parse_json_strict(F.col("event_data")).alias("_v"))
               .filter(F.col("_v").isNotNull()))
     metric = F.explode(F.try_variant_get("_v", "$.metrics", "array<variant>")).alias("_m")
     rows = parsed.select(
@@ -155,7 +155,7 @@ def metric_summary(events: DataFrame) -> DataFrame:
 
 def mask_payload_member(events: DataFrame, member: str = "device_id", mask: str = JSON_MASK) -> DataFrame:
     """Set a top-level member of each JSON payload to ``mask`` (adding it when absent)."""
-    as_map = F.try_variant_get(F.try_parse_json("event_data"), "$", "map<string,variant>")
+    as_map = F.try_variant_get(parse_json_strict(F.col("event_data")), "$", "map<string,variant>")
     kept = F.map_filter(as_map, lambda k, _v: k != F.lit(member))
     masked = F.map_concat(kept, F.create_map(F.lit(member), F.parse_json(F.lit(json.dumps(mask)))))
     return events.select("event_id", F.to_json(masked).alias("event_data"), "ingestion_time")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.columns import ntz
+from strata.functions.columns import ntz, parse_json_strict
 from strata.operators.relational import dense_sequence
 from strata.session import read_table
 
@@ -195,8 +195,8 @@ def telemetry_messages(events: DataFrame, min_level: str | None = None) -> DataF
     path (one key named ``exec.name``). ``min_level`` keeps only log records at
     or above a severity, the way a log-level setting would.
     """
-    attrs = F.try_parse_json("resource_attributes")
-    record = F.try_parse_json("record")
+    attrs = parse_json_strict(F.col("resource_attributes"))
+    record = parse_json_strict(F.col("record"))
     if min_level is not None:
         rank = F.array_position(F.array(*[F.lit(s) for s in SEVERITIES]),
                                 F.try_variant_get(record, "$.severity_text", "string"))
@@ -205,7 +205,7 @@ def telemetry_messages(events: DataFrame, min_level: str | None = None) -> DataF
         "record_type", F.col("timestamp").alias("time"),
         F.try_variant_get(attrs, '$["exec.name"]', "string").alias("executable"),
         F.try_variant_get(record, "$.severity_text", "string").alias("severity"),
-        F.to_json(F.try_parse_json("value")).alias("message")).distinct()
+        F.to_json(parse_json_strict(F.col("value"))).alias("message")).distinct()
 
 
 def usage_spikes_at(spark: SparkSession, base: str) -> DataFrame:

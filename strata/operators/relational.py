@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import shared_dir
+
 
 def small_dimension(df: DataFrame) -> DataFrame:
     """Broadcast a dimension whose size is fixed by its definition (nation, region).
@@ -44,46 +46,62 @@ def latest_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def _ranged(df: DataFrame, sort_cols: list[Column]) -> DataFrame:
+    """Range-partition and sort ``df``, tag each row with its partition and position, and materialise it.
+
+    The partition sizes and the row positions must come from the same
+    partitioning. Range bounds are sampled when the exchange runs, so two
+    separate evaluations (which Spark may plan when the readers prune
+    different columns) could disagree; a reliable checkpoint in the shared
+    folder fixes one result for both readers and survives executor loss.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    ranged = (df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id()
+                          - F.shiftleft(F.col("_pid").cast("bigint"), 33)))
+    return ranged.checkpoint(eager=True)
+
+
+def _partition_offsets(ranged: DataFrame, weight: Column) -> DataFrame:
+    """Per partition, the total weight of all earlier partitions (one row per partition)."""
+    totals = ranged.groupBy("_pid").agg(F.sum(weight).alias("_t"))
+    return totals.select("_pid", F.coalesce(
+        F.sum("_t").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_offset"))
+
+
 def dense_sequence(df: DataFrame, order: Sequence[Column], name: str = "seq", start: int = 1) -> DataFrame:
     """Number rows 1..n with no gaps in a total order, without a single-partition window.
 
-    The frame is range-partitioned on the order, each partition numbers its rows
-    locally, and a small per-partition count table gives the offsets. The
-    partition counts are one row per partition, so the broadcast is bounded by
-    the partition count, not by the data.
+    The frame is range-partitioned on the order and sorted within partitions;
+    a row's number is its position in its partition plus the row count of all
+    earlier partitions. The offsets table has one row per partition, so its
+    broadcast is bounded by the partition count, not by the data.
     """
-    sort_cols = list(order)
-    ranged = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
-    with_pid = ranged.withColumn("_pid", F.spark_partition_id())
-    local_w = Window.partitionBy("_pid").orderBy(*sort_cols)
-    counts = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0)))
-    numbered = with_pid.withColumn("_local", F.row_number().over(local_w))
-    return (numbered.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
-            .withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(start - 1)).cast("bigint"))
-            .drop("_pid", "_local", "_offset"))
+    ranged = _ranged(df, list(order))
+    offsets = _partition_offsets(ranged, F.lit(1))
+    return (ranged.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("bigint"))
+            .drop("_pid", "_pos", "_offset"))
 
 
 def running_total(df: DataFrame, order: Sequence[Column], value: str, name: str = "running_total") -> DataFrame:
     """Cumulative sum of ``value`` in a total ``order``, without a single-partition window.
 
-    Rows are range-partitioned on the order; each partition sums locally and
-    adds the total of all earlier partitions (a table of one row per
-    partition, so its broadcast is bounded by the partition count).
+    Each range partition sums locally in order and adds the total of all
+    earlier partitions (a table of one row per partition, so its broadcast is
+    bounded by the partition count).
     """
-    sort_cols = list(order)
-    ranged = df.repartitionByRange(*sort_cols).withColumn("_pid", F.spark_partition_id())
-    local = F.sum(value).over(Window.partitionBy("_pid").orderBy(*sort_cols)
-                              .rowsBetween(Window.unboundedPreceding, 0))
-    totals = ranged.groupBy("_pid").agg(F.sum(value).alias("_t"))
-    offsets = totals.withColumn("_offset", F.coalesce(
-        F.sum("_t").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    ranged = _ranged(df, list(order))
+    local = F.sum(value).over(Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0))
+    offsets = _partition_offsets(ranged, F.col(value))
     return (ranged.withColumn("_local", local)
-            .join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
+            .join(F.broadcast(offsets), "_pid")
             .withColumn(name, F.col("_offset") + F.col("_local"))
-            .drop("_pid", "_local", "_offset"))
+            .drop("_pid", "_pos", "_local", "_offset"))
 
 
 def lookup_or_all(df: DataFrame, key: str, value) -> DataFrame:

@@ -76,6 +76,9 @@ def test_control_loader_honours_force(spark, sf001, scratch):
     # Forced loads repeat their files; the unforced registry load records its files once.
     assert by_target["IOT_DB.BRONZE.DEVICE_REGISTRY"] == (report[2].files_loaded or 0)
     assert by_target["HR_DB.BRONZE.STAFF"] == 2 * report[1].files_loaded
+    errors = spark.read.parquet(loader.errors_path).filter(F.col("target") == "HR_DB.BRONZE.STAFF")
+    first_batch = errors.filter(F.col("batch") == "b1-1")
+    assert first_batch.count() == report[1].rows_rejected
 
 
 def test_masked_copies_per_role(spark, sf001, scratch):

@@ -57,6 +57,43 @@ def skipped_matches(files: DataFrame) -> DataFrame:
             .select("file_name", "file_md5", "row_number", F.col("reject_reason").alias("reason")))
 
 
+class MatchRawLoad:
+    """Land staged match files in ``<root>/raw`` once each; skipped documents go to ``<root>/skipped``.
+
+    Files already processed (same name and content hash, loaded or skipped)
+    are left out, so a rerun over the same files adds nothing. ``run`` returns the number
+    of rows this load added.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.raw_path = f"{root.rstrip('/')}/raw"
+        self.skipped_path = f"{root.rstrip('/')}/skipped"
+
+    def run(self, files: DataFrame) -> int:
+        try:
+            existing = self.spark.read.parquet(self.raw_path)
+        except Exception:
+            existing = None
+        before = 0 if existing is None else existing.count()
+        keyed = files.withColumn("_md5", F.md5("content"))
+        seen = []
+        if existing is not None:
+            seen.append(existing.select(F.col("stg_file_name").alias("file_name"),
+                                        F.col("stg_file_hashkey").alias("_md5")))
+        try:
+            seen.append(self.spark.read.parquet(self.skipped_path).select("file_name", F.col("file_md5").alias("_md5")))
+        except Exception:
+            pass
+        # A file counts as processed whether its documents were loaded or skipped.
+        for done in seen:
+            keyed = keyed.join(done.distinct(), ["file_name", "_md5"], "left_anti")
+        new_files = keyed.drop("_md5")
+        skipped_matches(new_files).write.mode("append").parquet(self.skipped_path)
+        match_raw(new_files).write.mode("append").parquet(self.raw_path)
+        return self.spark.read.parquet(self.raw_path).count() - before
+
+
 def current_matches(raw: DataFrame) -> DataFrame:
     """Documents of the latest version of each file name, with ``info`` and ``innings`` as variants."""
     w = Window.partitionBy("stg_file_name").orderBy(F.col("stg_modified_ts").desc())

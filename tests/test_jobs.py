@@ -102,3 +102,15 @@ def test_cost_alert_and_provider_backfill(spark, sf001, scratch):
     stored = table.read()
     assert "credit_card_provider" in stored.columns
     assert stored.filter(F.col("credit_card_provider").isNull()).count() == 0
+
+
+def test_match_raw_load_once(spark, sf001, scratch):
+    from strata.plans import cricket
+
+    files = read_table(spark, sf001, "match_files")
+    job = cricket.MatchRawLoad(spark, os.path.join(scratch, "matches"))
+    added = job.run(files)
+    assert added == cricket.match_raw(files).count()
+    assert job.run(files) == 0
+    skipped = spark.read.parquet(job.skipped_path)
+    assert skipped.count() == cricket.skipped_matches(files).count()

@@ -37,3 +37,13 @@ def test_projection_is_pruned(spark, sf001):
     text = formatted(spark, heavy.heavy_filtered_sum_at(spark, sf001))
     assert "ReadSchema: struct<l_suppkey:bigint,l_quantity:double>" in text
     assert "PushedFilters: [In(l_suppkey" in text
+
+
+def test_subtotals_expand_summaries_not_line_items(spark, sf001):
+    text = formatted(spark, sales.revenue_analysis_at(spark, sf001))
+    assert text.count("Expand") >= 1
+    # The grouping-set expansion sits above the per-group bitmap aggregate, so it copies
+    # one summary per group and part bucket instead of every joined line item.
+    expand_at = text.index("Expand")
+    assert "bitmap_construct_agg" in text[expand_at:]
+    assert "count(distinct" not in text.lower()

@@ -18,6 +18,7 @@ from strata.llm.texts import id_and_text, stage, table_at
 SLICES = 64
 SAMPLE_ROWS = 20_000
 RECURS = 5
+HEAD_LETTERS = 16
 
 
 def one_space(text: Column) -> Column:
@@ -43,11 +44,12 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # Bounded by the sample, so its broadcast doesn't grow with the data.
     dealt = texts.withColumn("digest", F.xxhash64("text")).join(
         F.broadcast(often.withColumn("often", F.lit(True))), "digest", "left").select(
-        "doc_id", "text", F.when(F.col("often"), F.pmod(F.xxhash64("doc_id"), F.lit(SLICES))).otherwise(
+        "doc_id", "text", "digest", F.substring("text", 1, HEAD_LETTERS).alias("head"), F.when(F.col("often"), F.pmod(F.xxhash64("doc_id"), F.lit(SLICES))).otherwise(
             F.lit(-1)).alias("slice"))
-    copies = Window.partitionBy("text", "slice")
-    # Ranges on text and slice already keep each slice's rows together: the windows add a sort but no exchange.
-    found = dealt.repartitionByRange("text", "slice").select(
+    copies = Window.partitionBy("head", "digest", "slice", "text")
+    # The splitters pass through the driver, so ranges are cut by the texts' first letters and digests, which are
+    # short. They keep equal texts of a slice together: the windows add a sort by whole texts but no exchange.
+    found = dealt.repartitionByRange("head", "digest", "slice").select(
         "doc_id", "slice", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"),
         F.first("doc_id").over(copies.orderBy("doc_id")).alias("first_id"),
         F.count(F.lit(1)).over(copies).alias("copies"), "text")

@@ -28,6 +28,7 @@ PIECES = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 DOUBLE_SPACE = regex.compile(r"\p{White_Space} ")
 LAST_RANK = 1 << 40
+KNOWN_CHUNKS, KNOWN_PAIRS = 400_000, 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -40,20 +41,33 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
-class ByteBpe:
-    """Encoder and decoder for one vocabulary file of the byte-level kind."""
+def token_ids(spec: dict) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of the ordinary tokens by their bytes, and of the special ones by their text."""
+    letters = byte_letters()
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    return {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items()
+            if token not in special}, special
+
+
+class Decoder:
+    """Turns ids back into text."""
+
+    def __init__(self, vocabulary: str):
+        ordinary, special = token_ids(json.loads(vocabulary))
+        self.bytes_of = {i: token for token, i in ordinary.items()} | {i: text.encode() for text, i in special.items()}
+
+    def decode(self, ids: bytes) -> str:
+        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
+class Encoder:
+    """Turns text into ids by one vocabulary file of the byte-level kind."""
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
         letters = byte_letters()
         as_bytes = lambda token: bytes(letters[c] for c in token)
-        self.ids = {as_bytes(token): i for token, i in spec["model"]["vocab"].items()
-                    if all(c in letters for c in token)}
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        for content in self.special:
-            self.ids.pop(content.encode(), None)
-        self.bytes_of = {i: token for token, i in self.ids.items()}
-        self.bytes_of |= {i: content.encode() for content, i in self.special.items()}
+        self.ids, self.special = token_ids(spec)
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(spec["model"]["merges"]):
@@ -65,11 +79,11 @@ class ByteBpe:
         for token, i in self.ids.items():
             self.suffixes.add_word(token.decode("latin-1"), (i, len(token)))
         self.suffixes.make_automaton()
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.compatible: dict[int, bool] = {}
         self.split_special = regex.compile("|".join(
             regex.escape(s) for s in sorted(self.special, key=len, reverse=True))) if self.special else None
-        self.pieces = ChunkIds(lambda new: [self._piece(piece.encode()) for piece in new])
-        self.spaced = ChunkIds(lambda new: [self.pieces.of(PIECES.findall(" " + chunk)) for chunk in new])
+        self.pieces = ChunkIds(lambda new: [self._piece(piece.encode()) for piece in new], KNOWN_CHUNKS)
+        self.spaced = ChunkIds(lambda new: [self.pieces.of(PIECES.findall(" " + chunk)) for chunk in new], KNOWN_CHUNKS)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stand at one edge while ``token`` is built, each with the rank that absorbs it."""
@@ -106,12 +120,12 @@ class ByteBpe:
                 continue
             begin = end - length
             if begin:
-                pair = last[begin], token
+                pair = last[begin] << 32 | token
                 fits = known.get(pair)
                 if fits is None:
-                    if len(known) > 2_000_000:
+                    if len(known) > KNOWN_PAIRS:
                         known.clear()
-                    fits = known[pair] = self._stay_apart(*pair)
+                    fits = known[pair] = self._stay_apart(last[begin], token)
                 if not fits:
                     continue
             last[end], start[end], done = token, begin, end
@@ -144,19 +158,16 @@ class ByteBpe:
             at = match.end()
         return b"".join([*out, self._plain(text[at:])])
 
-    def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-
 
-_LOADED: dict[str, ByteBpe] = {}
+_LOADED: dict[tuple[type, str], Encoder | Decoder] = {}
 
 
-def loaded(vocabulary: str) -> ByteBpe:
-    """One encoder per Python worker, kept between tasks."""
-    key = hashlib.sha256(vocabulary.encode()).hexdigest()
+def loaded(kind: type, vocabulary: str) -> Encoder | Decoder:
+    """One encoder or decoder per Python worker, kept between tasks."""
+    key = kind, hashlib.sha256(vocabulary.encode()).hexdigest()
     if key not in _LOADED:
         _LOADED.clear()
-        _LOADED[key] = ByteBpe(vocabulary)
+        _LOADED[key] = kind(vocabulary)
     return _LOADED[key]
 
 
@@ -168,7 +179,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = loaded(sent.value)
+        bpe = loaded(Encoder, sent.value)
         for batch in batches:
             ids = [bpe.encode(text) for _, text in doc_batches([batch])]
             yield pa.RecordBatch.from_arrays([
@@ -183,7 +194,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     sent = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = loaded(sent.value)
+        bpe = loaded(Decoder, sent.value)
         for batch in batches:
             texts = [bpe.decode(ids.as_py()) for ids in batch.column(2)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],

@@ -8,6 +8,8 @@ let a reader of a few documents, or of the metadata only, skip the rest.
 from __future__ import annotations
 
 import hashlib
+import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -21,6 +23,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
+from strata.llm.byte_bpe import byte_letters
 from strata.llm.texts import doc_batches, id_and_text, table_at
 from strata.llm.tokenizer_files import ChunkIds, vocabulary_text
 from strata.session import new_job_folder
@@ -37,9 +40,42 @@ PARQUET_OPTIONS = {
     "parquet.enable.dictionary#doc_id": "false",
     "parquet.enable.dictionary#shard_offset": "false",
 }
+# Words whose pieces are known without the tokenizer's own normalising and splitting: Latin letters, then perhaps
+# one full stop or comma.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įıĲ-ňŊ-ɏ]+)([.,]?)")
 _LOADED: dict[str, ChunkIds] = {}
 
 
+class WordEncoder:
+    """Ids of single words by the tokenizers library."""
+
+    def __init__(self, vocabulary: str):
+        # One thread: Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.stops = {stop: self._piece(stop) if stop else b"" for stop in ("", ".", ",")}
+
+    def _piece(self, piece: str) -> bytes:
+        if not piece.isascii():
+            piece = "".join(map(self.letters.__getitem__, piece.encode()))
+        return np.array([token.id for token in self.model.tokenize(piece)], "<u4").tobytes()
+
+    def many(self, words: list[str]) -> list[bytes]:
+        out = []
+        for word in words:
+            plain = PLAIN_WORD.fullmatch(word)
+            if plain:
+                out.append(self._piece(plain[1].lower()) + self.stops[plain[2]])
+            else:
+                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+                out.append(np.array(ids, "<u4").tobytes())
+        return out
+
+
 def word_ids(vocabulary: str) -> ChunkIds:
     """Ids of words cut at spaces and line ends, remembered per Python worker.
 
@@ -47,12 +83,8 @@ def word_ids(vocabulary: str) -> ChunkIds:
     """
     key = hashlib.sha256(vocabulary.encode()).hexdigest()
     if key not in _LOADED:
-        tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         _LOADED.clear()
-        _LOADED[key] = ChunkIds(lambda words: [
-            np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        _LOADED[key] = ChunkIds(WordEncoder(vocabulary).many)
     return _LOADED[key]
 
 

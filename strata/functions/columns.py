@@ -11,8 +11,8 @@ WHOLE = "decimal(38,0)"
 
 # A JSON object member whose value is null, in compact JSON as Spark writes it.
 # A string in compact JSON never holds an unescaped quote, so a member can only
-# start right after '{' or ','.
-_KEY = r'"(?:[^"\\]|\\.)*"'
+# start right after '{' or ','. The possessive quantifiers keep long strings off the matcher's stack.
+_KEY = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NULL_MEMBER_AFTER_COMMA = r"," + _KEY + r":null(?=[,}])"
 _NULL_MEMBER_FIRST = r"\{" + _KEY + r":null(,|(?=\}))"
 
@@ -24,17 +24,6 @@ def ntz(value: datetime | date | str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def day_lit(value: date | str) -> Column:
-    if isinstance(value, date):
-        value = value.isoformat()
-    return F.lit(value).cast("date")
-
-
-def round_half_away(col: Column, scale: int = 0) -> Column:
-    """Spark's ``round`` rounds half away from zero for decimals and doubles."""
-    return F.round(col, scale)
-
-
 def whole_or_zero(text: Column) -> Column:
     """Text read as a decimal number rounded to a whole number; anything else is 0."""
     return F.coalesce(text.try_cast(WHOLE), F.lit(0).cast(WHOLE))
@@ -62,14 +51,14 @@ def _fields(text: Column, pattern: str, *groups: int) -> list[Column]:
 
 def parse_dmy_hms(text: Column) -> Column:
     """Parse ``dd-MM-yyyy HH:mm:ss`` to a zone-free timestamp; NULL when invalid."""
-    pattern = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
+    pattern = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):([0-5]\d)\z"
     y, mo, d, h, mi, s = _fields(text, pattern, 3, 2, 1, 4, 5, 6)
     return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
 
 
 def parse_ymd(text: Column) -> Column:
     """Parse ``yyyy-MM-dd`` strictly; NULL when invalid."""
-    pattern = r"^(\d{4})-(\d{2})-(\d{2})$"
+    pattern = r"^(\d{4})-(\d{2})-(\d{2})\z"
     y, mo, d = _fields(text, pattern, 1, 2, 3)
     zero = F.lit(0)
     return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(y, mo, d, zero, zero, zero)).cast("date")
@@ -77,7 +66,7 @@ def parse_ymd(text: Column) -> Column:
 
 def parse_ymd_hms(text: Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` strictly to a zone-free timestamp; NULL when invalid."""
-    pattern = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+    pattern = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
     y, mo, d, h, mi, s = _fields(text, pattern, 1, 2, 3, 4, 5, 6)
     return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
 
@@ -99,17 +88,18 @@ def starts_json_object(text: Column) -> Column:
     return _json_trim(text).startswith("{")
 
 
-def closes_its_bracket(text: Column) -> Column:
-    """An object or array text must end with its closing bracket (trailing whitespace allowed).
+def only_json_value(text: Column) -> Column:
+    """The text of the one JSON value that ``text`` holds, repeated keys allowed; NULL for anything else.
 
-    Spark's JSON parsers stop after the first complete value, so text such as
-    ``{"a":1} x`` would otherwise parse; this catches such trailing content.
+    Spark's JSON parsers stop after the first complete value. Within brackets, further content makes the text
+    invalid or gives a second element.
     """
-    t = _json_trim(text)
-    first, last = F.substring(t, 1, 1), F.right(t, F.lit(1))
-    return F.when(first == "{", last == "}").when(first == "[", last == "]").otherwise(F.lit(True))
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return F.when(F.size(elements) == 1, elements[0])
 
 
 def parse_json_strict(text: Column) -> Column:
-    """``try_parse_json`` that also rejects trailing content after an object or array."""
-    return F.when(closes_its_bracket(text), F.try_parse_json(text))
+    """``try_parse_json`` that also rejects anything behind the first value."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    elements = F.try_variant_get(wrapped, "$", "array<variant>")
+    return F.when(F.size(elements) == 1, elements[0])

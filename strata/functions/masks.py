@@ -24,6 +24,7 @@ SEVEN_STARS = "*******"
 PLACEHOLDER_BIRTH_DATE = "1900-01-01"
 # States whose holders' gender is shown to every role.
 OPEN_STATES = ("NY", "CA")
+OPEN_STATE_ROLES = ("PUBLIC", "USERADMIN")
 # Hours (inclusive) during which income is shown to non-administrators.
 INCOME_HOURS = (9, 16)
 
@@ -89,9 +90,11 @@ def mask_phone_digits(col: Column, other, ctx: RunContext) -> Column:
 
 
 def mask_by_state(col: Column, other, ctx: RunContext) -> Column:
-    """Clear when the holder's upper-cased state is an open state; else seven stars."""
+    """Clear to the roles that may see open states, where the holder's upper-cased state is one; else seven stars."""
     if is_admin(ctx):
         return col
+    if ctx.role.upper() not in OPEN_STATE_ROLES:
+        return F.lit(SEVEN_STARS)
     return F.when(F.upper(other("state")).isin(*OPEN_STATES), col).otherwise(F.lit(SEVEN_STARS))
 
 

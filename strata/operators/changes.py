@@ -16,6 +16,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from strata.session import existing_table
 
 
 def update_where(df: DataFrame, cond: Column, sets: Mapping[str, Column]) -> DataFrame:
@@ -133,10 +134,8 @@ class VersionedTable:
         self.pointer = os.path.join(root, "_current")
 
     def current_path(self) -> str | None:
-        try:
-            rows = self.spark.read.text(self.pointer).collect()
-        except Exception:
-            return None
+        pointer = existing_table(self.spark, self.pointer, "text")
+        rows = pointer.collect() if pointer is not None else []
         return rows[0][0] if rows else None
 
     def read(self) -> DataFrame | None:

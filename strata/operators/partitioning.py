@@ -28,15 +28,3 @@ def by_key(df: DataFrame, *keys: str) -> DataFrame:
     to spread rows after a keyed step, partition on a different key set.
     """
     return df.repartition(work_partitions(df), *keys)
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition by ``keys`` only when the input has fewer partitions than cores.
-
-    Large inputs already arrive in many splits and are left alone; a small
-    input read as one split (one Parquet row group) is spread before CPU-heavy
-    row-wise work.
-    """
-    if df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism:
-        return df
-    return df.repartition(work_partitions(df), *keys)

@@ -21,7 +21,7 @@ from strata.functions.columns import parse_ymd, strip_null_members
 from strata.operators.partitioning import by_key
 from strata.operators.quality import rows_with_duplicate_key
 from strata.operators.relational import dense_sequence
-from strata.session import read_table
+from strata.session import existing_table, read_table
 from strata.sources.staged_json import split_documents
 
 MISSING_PART = "missing_part"
@@ -71,26 +71,23 @@ class MatchRawLoad:
         self.skipped_path = f"{root.rstrip('/')}/skipped"
 
     def run(self, files: DataFrame) -> int:
-        try:
-            existing = self.spark.read.parquet(self.raw_path)
-        except Exception:
-            existing = None
+        existing = existing_table(self.spark, self.raw_path)
         before = 0 if existing is None else existing.count()
         keyed = files.withColumn("_md5", F.md5("content"))
         seen = []
         if existing is not None:
             seen.append(existing.select(F.col("stg_file_name").alias("file_name"),
                                         F.col("stg_file_hashkey").alias("_md5")))
-        try:
-            seen.append(self.spark.read.parquet(self.skipped_path).select("file_name", F.col("file_md5").alias("_md5")))
-        except Exception:
-            pass
+        skipped = existing_table(self.spark, self.skipped_path)
+        if skipped is not None:
+            seen.append(skipped.select("file_name", F.col("file_md5").alias("_md5")))
         # A file counts as processed whether its documents were loaded or skipped.
         for done in seen:
             keyed = keyed.join(done.distinct(), ["file_name", "_md5"], "left_anti")
         new_files = keyed.drop("_md5")
-        skipped_matches(new_files).write.mode("append").parquet(self.skipped_path)
+        # Documents first: after a stop in between, no file counts as processed whose documents are missing.
         match_raw(new_files).write.mode("append").parquet(self.raw_path)
+        skipped_matches(new_files).write.mode("append").parquet(self.skipped_path)
         return self.spark.read.parquet(self.raw_path).count() - before
 
 
@@ -261,19 +258,21 @@ def match_fact(current: DataFrame, detail: DataFrame | None = None) -> DataFrame
     match columns are derived here in the same pass as the over settings.
     """
     b = balls(current)
-    per_side = b.groupBy("stg_file_name", "team").agg(
+    per_side = b.groupBy("stg_file_name", "stg_file_row_number", "team").agg(
         F.countDistinct("over").alias("overs_played"), F.count(F.lit(1)).alias("bowls_played"),
         F.count_if(F.size(F.map_keys("_extras")) > 0).alias("extra_bowls_played"),
         F.sum("extra_runs").alias("extra_runs_scored"), F.count_if(F.col("runs") == 4).alias("fours"),
         F.count_if(F.col("runs") == 6).alias("sixes"), F.sum("total").alias("total_score"),
         F.sum(F.coalesce(F.size("_wickets"), F.lit(0))).alias("wicket_lost"))
     i = F.col("info")
-    fact = current.select(*_detail_columns(i), _i(i, "$.overs").alias("total_overs"),
+    fact = current.select(*_detail_columns(i), F.col("stg_file_row_number").alias("_row"), _i(i, "$.overs").alias("total_overs"),
                           _i(i, "$.balls_per_over").alias("balls_per_over"))
     for side, team_col in (("a", "first_team"), ("b", "second_team")):
-        s = per_side.select(F.col("stg_file_name").alias("_f"), F.col("team").alias("_t"),
+        s = per_side.select(F.col("stg_file_name").alias("_f"), F.col("stg_file_row_number").alias("_r"),
+                            F.col("team").alias("_t"),
                             *[F.col(m).alias(f"{m}_{side}") for m in SIDE_MEASURES])
-        fact = fact.join(s, (fact["stg_file_name"] == s["_f"]) & (fact[team_col] == s["_t"]), "left").drop("_f", "_t")
+        fact = fact.join(s, (fact["stg_file_name"] == s["_f"]) & (fact["_row"] == s["_r"])
+                         & (fact[team_col] == s["_t"]), "left").drop("_f", "_r", "_t")
 
     def measure(m: str, side: str) -> Column:
         return F.coalesce(F.col(f"{m}_{side}"), F.lit(0)).cast("int").alias(f"{m}_by_team_{side}")

@@ -23,6 +23,7 @@ AS_OF = datetime(2026, 1, 1, 0, 0, 0)
 EVENT_COUNTS = '{"events":1}'
 # Metric limits that raise an alert: name -> value that must be exceeded.
 ALERT_LIMITS = {"temperature": 90.0, "humidity": 80.0}
+NUMBER_TEXT = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*\z"
 NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
 
 
@@ -34,7 +35,7 @@ def _numeric(value: Column) -> Column:
         is_number = is_number | kind.startswith(t)
     as_text = F.try_variant_get(value, "$", "string")
     return (F.when(is_number, F.try_variant_get(value, "$", "double"))
-            .when(kind == "STRING", as_text.try_cast("double")))
+            .when((kind == "STRING") & as_text.rlike(NUMBER_TEXT), as_text.try_cast("double")))
 
 
 def extract_metrics(events: DataFrame, run_id: int = 1) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import ntz
 from strata.operators.relational import dense_sequence
-from strata.session import RunContext
+from strata.session import RunContext, existing_table
 
 # Settings limits: name -> (lower bound, upper bound); a value outside raises a violation.
 SETTING_LIMITS = {"s1": (5, None), "s2": (None, 500)}
@@ -92,9 +92,7 @@ def error_log(rejects: DataFrame, job: str, ctx: RunContext, first_id: int = 1,
 def append_error_log(rejects: DataFrame, path: str, job: str, ctx: RunContext) -> int:
     """Append classified entries to the error-log table at ``path``; ids continue from its maximum."""
     spark = rejects.sparkSession
-    try:
-        first_id = (spark.read.parquet(path).agg(F.max("error_id")).first()[0] or 0) + 1
-    except Exception:
-        first_id = 1
+    existing = existing_table(spark, path)
+    first_id = 1 if existing is None else (existing.agg(F.max("error_id")).first()[0] or 0) + 1
     error_log(rejects, job, ctx, first_id).write.mode("append").parquet(path)
     return spark.read.parquet(path).count()

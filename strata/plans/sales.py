@@ -94,7 +94,7 @@ def revenue_analysis(orders: DataFrame, customer: DataFrame, nation: DataFrame,
             F.sum("_revenue").alias("revenue"), grouping_level(level_of).alias("level"))
     rank = F.create_map(*[x for k, (r, _) in REVENUE_LEVELS.items() for x in (F.lit(k), F.lit(r))])
     label = F.create_map(*[x for k, (_, lab) in REVENUE_LEVELS.items() for x in (F.lit(k), F.lit(lab))])
-    millions = F.round(F.col("revenue") / F.lit(1000000), 0).cast(WHOLE)
+    millions = (F.round("revenue", -6) / F.lit(1000000)).cast(WHOLE)
     return (rolled
             .select(F.col("level").cast("int").alias("groups_id"),
                     rank[F.col("level")].cast("int").alias("group_rank"),

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from strata.functions.columns import ntz, parse_json_strict
 from strata.operators.relational import dense_sequence
-from strata.session import read_table
+from strata.session import existing_table, read_table
 
 AS_OF = datetime(2026, 1, 1, 0, 0, 0)
 
@@ -90,10 +90,10 @@ class AlertStore:
         return os.path.join(self.root, f"v{n:06d}")
 
     def _current(self) -> tuple[int, str | None]:
-        try:
-            text = self.spark.read.text(self.pointer).collect()
-        except Exception:
+        pointer = existing_table(self.spark, self.pointer, "text")
+        if pointer is None:
             return 0, None
+        text = pointer.collect()
         n = int(text[0][0]) if text else 0
         return n, self._version_dir(n)
 

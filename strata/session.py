@@ -11,6 +11,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -48,21 +49,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
-_TABLES: dict[tuple[int, str], DataFrame] = {}
-
-
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one Parquet table stored as ``<base>/<name>.parquet``.
-
-    The DataFrame (a plan, not data) is reused per session and path, so the
-    footer read that resolves its schema runs once rather than per query.
-    """
-    path = os.path.join(base, f"{name}.parquet")
-    key = (id(spark), path)
-    cached = _TABLES.get(key)
-    if cached is None or cached.sparkSession is not spark:
-        cached = _TABLES[key] = spark.read.parquet(path)
-    return cached
+    """Read one Parquet table stored as ``<base>/<name>.parquet``, with the files it has now."""
+    return spark.read.parquet(os.path.join(base, f"{name}.parquet"))
+
+
+def existing_table(spark: SparkSession, path: str, kind: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None if there is no such path; any other failure to read it is raised."""
+    try:
+        return spark.read.format(kind).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def shared_dir(spark: SparkSession) -> str:

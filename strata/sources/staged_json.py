@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.columns import closes_its_bracket, starts_json_array, strip_bom
+from strata.functions.columns import only_json_value, parse_json_strict, starts_json_array, strip_bom
 from strata.operators.partitioning import by_key
 
 INVALID_JSON = "invalid_json"
@@ -47,12 +47,11 @@ def split_documents(files: DataFrame) -> DataFrame:
     text = strip_bom(F.col("content"))
     staged = once_per_file(files).select("file_name", "file_md5", "last_modified", text.alias("_text"))
     is_array = starts_json_array(F.col("_text"))
-    complete = closes_its_bracket(F.col("_text"))
-    whole = F.when(~is_array & complete, F.try_parse_json("_text"))
-    elements = F.when(is_array & complete, F.from_json(F.col("_text"), "array<string>"))
+    whole = F.when(~is_array, parse_json_strict(F.col("_text")))
+    elements = F.when(is_array, F.from_json(only_json_value(F.col("_text")), "array<string>"))
     units = staged.select("file_name", "file_md5", "last_modified", is_array.alias("_is_array"),
                           whole.alias("_whole"), elements.alias("_elements"), "_text")
-    object_invalid = F.col("_whole").isNull() & (~complete | F.json_object_keys("_text").isNull())
+    object_invalid = F.col("_whole").isNull() & F.json_object_keys(only_json_value(F.col("_text"))).isNull()
     file_invalid = F.when(F.col("_is_array"), F.col("_elements").isNull()).otherwise(object_invalid)
     docs = F.when(file_invalid, F.array(F.struct(
         F.lit(None).cast("int").alias("row_number"), F.lit(None).cast("variant").alias("doc"),

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.session import existing_table
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -49,13 +51,8 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
     """Rows of all batches written so far (optionally only those before ``before``)."""
-    if not os.path.exists(table) and "://" not in table:
-        return None
-    try:
-        df = spark.read.parquet(table)
-    except Exception:
-        return None
-    if before is not None:
+    df = existing_table(spark, table)
+    if df is not None and before is not None:
         df = df.filter(F.col(BATCH_COLUMN) < before)
     return df
 

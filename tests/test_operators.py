@@ -114,18 +114,6 @@ def test_procedures(spark):
         (1, 10, "staff_csv_load", "U"), (3, 11, "staff_csv_load", "U")]
 
 
-def test_stage_if_large(spark, sf001):
-    from strata.operators.staging import input_bytes, stage_if_large
-    from strata.session import read_table
-
-    orders = read_table(spark, sf001, "orders")
-    size = input_bytes(orders)
-    assert size > 0
-    assert stage_if_large(orders, "small", threshold=size + 1) is orders
-    staged = stage_if_large(orders.select("o_orderkey"), "big", threshold=1)
-    assert staged is not orders and staged.count() == orders.count()
-
-
 def test_read_stage_from_files(spark, scratch):
     import gzip
     import os

@@ -49,11 +49,3 @@ LEFT JOIN run_log r ON r.customer_code = c.customer_code AND r.run_month = m.run
 UNION ALL
 SELECT NULL, run_month, count(*) FROM run_log GROUP BY run_month
 """
-
-SESSION_RUN_OBJECTS_SQL = """
-SELECT parent_session_id, list({'is_same_session': parent_session_id = current_session_id,
-    'parent_session_id': parent_session_id, 'child_session_id': current_session_id, 'customer_code': customer_code,
-    'run_month': run_month, 'total_assets': total_records, 'customer_query_id': current_query_id,
-    'proc_query_id': parent_query_id} ORDER BY created_at, event_log_id) AS runs
-FROM run_log GROUP BY parent_session_id
-"""

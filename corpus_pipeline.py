@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.llm.byte_bpe import VOCABULARY, decode_documents, encode_documents
+from strata.llm.byte_bpe import VOCABULARY, encode_and_decode
 from strata.llm.decontamination import drop_contaminated
 from strata.llm.exact_dedup import drop_exact_copies
 from strata.llm.simhash import keep_one_of_each
@@ -39,8 +39,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    vocabulary = vocabulary_text(VOCABULARY)
-    return decode_documents(encode_documents(docs, vocabulary), vocabulary)
+    return encode_and_decode(docs, vocabulary_text(VOCABULARY))
 
 
 STAGES = [

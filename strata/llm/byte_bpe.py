@@ -8,7 +8,6 @@ length of a piece, also for a piece of a megabyte without any space.
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Iterator
 
@@ -18,7 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.llm.texts import doc_batches, id_and_text, table_at
+from strata.llm.texts import doc_batches, held_by_worker, id_and_text, table_at
 from strata.llm.tokenizer_files import ChunkIds, vocabulary_text
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -159,18 +158,6 @@ class Encoder:
         return b"".join([*out, self._plain(text[at:])])
 
 
-_LOADED: dict[tuple[type, str], Encoder | Decoder] = {}
-
-
-def loaded(kind: type, vocabulary: str) -> Encoder | Decoder:
-    """One encoder or decoder per Python worker, kept between tasks."""
-    key = kind, hashlib.sha256(vocabulary.encode()).hexdigest()
-    if key not in _LOADED:
-        _LOADED.clear()
-        _LOADED[key] = kind(vocabulary)
-    return _LOADED[key]
-
-
 def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every whole text: ``doc_id``, ``n_tokens`` and ``ids`` (little-endian 32-bit integers).
 
@@ -179,7 +166,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = loaded(Encoder, sent.value)
+        bpe = held_by_worker((Encoder, sent.value), lambda: Encoder(sent.value))
         for batch in batches:
             ids = [bpe.encode(text) for _, text in doc_batches([batch])]
             yield pa.RecordBatch.from_arrays([
@@ -194,7 +181,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     sent = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = loaded(Decoder, sent.value)
+        bpe = held_by_worker((Decoder, sent.value), lambda: Decoder(sent.value))
         for batch in batches:
             texts = [bpe.decode(ids.as_py()) for ids in batch.column(2)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
@@ -204,9 +191,27 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
         run, "doc_id long, n_tokens long, ids binary, text string")
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``encode_documents`` with ``text``, decoded from the ids.
+
+    Both steps share a Python worker, which takes half the memory of two workers in a row.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = held_by_worker((Encoder, Decoder, sent.value), lambda: (Encoder(sent.value), Decoder(sent.value)))
+        for batch in batches:
+            ids = [encoder.encode(text) for _, text in doc_batches([batch])]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
+                 pa.array([decoder.decode(x) for x in ids], pa.string())], ["doc_id", "n_tokens", "ids", "text"])
+
+    return id_and_text(docs, id_col, text_col).mapInArrow(run, "doc_id long, n_tokens long, ids binary, text string")
+
+
 def token_digests_at(spark: SparkSession, base: str) -> DataFrame:
     """Every document encoded and decoded again, as digests of its ids and of the decoded text."""
     vocabulary = vocabulary_text(VOCABULARY)
-    decoded = decode_documents(encode_documents(table_at(spark, base, "documents"), vocabulary), vocabulary)
+    decoded = encode_and_decode(table_at(spark, base, "documents"), vocabulary)
     return decoded.selectExpr("doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256",
                               "sha2(CAST(text AS BINARY), 256) AS decoded_sha256")

@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.texts import (
-    KeyFilter, WordHashes, doc_batches, id_and_text, ngram_hashes, plain_word, signed, stage, table_at,
+    KeyFilter, WordHashes, doc_batches, held_by_worker, id_and_text, ngram_hashes, plain_word, signed, stage, table_at,
 )
 
 SEED_WORDS = 5
 LEAST_COVER = 0.8
-_WORDS = WordHashes(plain_word)
+
+
+def _hashes(text: str) -> np.ndarray:
+    return held_by_worker("plain words", lambda: WordHashes(plain_word)).of(text.split())
 
 
 def longest_common_run(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int, int]:
@@ -60,7 +63,7 @@ def tiles(item: np.ndarray, text: np.ndarray) -> list[int]:
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for item_id, text in doc_batches([batch]):
-            words = _WORDS.of(text.split())
+            words = _hashes(text)
             seeds = ngram_hashes(words, SEED_WORDS)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(seeds), item_id)), pa.array(signed(seeds)),
@@ -83,7 +86,7 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
         for batch in batches:
             rows = []
             for doc_id, text in doc_batches([batch]):
-                found = ngram_hashes(_WORDS.of(text.split()), SEED_WORDS)
+                found = ngram_hashes(_hashes(text), SEED_WORDS)
                 found = np.unique(found[sent.value.has(found)])
                 if len(found):
                     rows.append((doc_id, text, signed(found)))
@@ -107,8 +110,8 @@ def _tiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         cover, count = [], []
         for (_, text), item in zip(doc_batches([batch]), batch.column(3).to_pylist(), strict=True):
-            words = _WORDS.of(item.split())
-            marked = tiles(words, _WORDS.of(text.split()))
+            words = _hashes(item)
+            marked = tiles(words, _hashes(text))
             cover.append(sum(marked) / len(words))
             count.append(len(marked))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(cover, pa.float64()),

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.texts import (
-    HASH_BASE, KeyFilter, WordHashes, doc_batches, id_and_text, ngram_hashes, signed, stage, table_at, without_ranges,
+    HASH_BASE, KeyFilter, WordHashes, doc_batches, held_by_worker, id_and_text, ngram_hashes, signed, stage, table_at,
+    without_ranges,
 )
 
 RUN = 3
@@ -23,7 +24,6 @@ LEAST_WORDS = 16
 LONG_SENTENCE = 24
 SENTENCE_END = re.compile(r"[.!?…。！？][\"'”’»)\]]*$")
 WORD = re.compile(r"\S+")
-_WORDS = WordHashes(mark=lambda word: SENTENCE_END.search(word) is not None)
 
 
 def sentence_ends(words: np.ndarray) -> np.ndarray:
@@ -41,7 +41,8 @@ def sentence_ends(words: np.ndarray) -> np.ndarray:
 
 def sentence_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first word and end of every run of ``RUN`` sentences with ``LEAST_WORDS`` words or more."""
-    words = _WORDS.of(text.split())
+    words = held_by_worker("sentence words", lambda: WordHashes(
+        mark=lambda word: SENTENCE_END.search(word) is not None)).of(text.split())
     ends = sentence_ends(words)
     if len(ends) < RUN:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)

@@ -34,6 +34,20 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_HELD: dict = {}
+
+
+def held_by_worker(key: object, make: Callable[[], object]):
+    """What ``make`` returns, kept in this Python worker between tasks.
+
+    Workers outlive a job, so only the table used last is kept: another operator's would take memory for nothing.
+    """
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = make()
+    return _HELD[key]
+
+
 class WordHashes(dict):
     """64-bit hash per word, computed once per distinct word while the table has room.
 

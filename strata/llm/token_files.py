@@ -7,7 +7,6 @@ let a reader of a few documents, or of the metadata only, skip the rest.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import re
 import zlib
@@ -24,7 +23,7 @@ from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from strata.llm.byte_bpe import byte_letters
-from strata.llm.texts import doc_batches, id_and_text, table_at
+from strata.llm.texts import doc_batches, held_by_worker, id_and_text, table_at
 from strata.llm.tokenizer_files import ChunkIds, vocabulary_text
 from strata.session import new_job_folder
 
@@ -43,7 +42,6 @@ PARQUET_OPTIONS = {
 # Words whose pieces are known without the tokenizer's own normalising and splitting: Latin letters, then perhaps
 # one full stop or comma.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įıĲ-ňŊ-ɏ]+)([.,]?)")
-_LOADED: dict[str, ChunkIds] = {}
 
 
 class WordEncoder:
@@ -81,11 +79,7 @@ def word_ids(vocabulary: str) -> ChunkIds:
 
     The vocabulary's tokenizer drops white space, so the ids of a text are those of its words in order.
     """
-    key = hashlib.sha256(vocabulary.encode()).hexdigest()
-    if key not in _LOADED:
-        _LOADED.clear()
-        _LOADED[key] = ChunkIds(WordEncoder(vocabulary).many)
-    return _LOADED[key]
+    return held_by_worker((WordEncoder, vocabulary), lambda: ChunkIds(WordEncoder(vocabulary).many))
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID, id_col: str = "doc_id",

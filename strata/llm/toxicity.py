@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-from strata.llm.texts import HASH_BASE, LONGEST_KEPT_WORD, WordHashes, plain_word, table_at
+from strata.llm.texts import HASH_BASE, LONGEST_KEPT_WORD, WordHashes, held_by_worker, plain_word, table_at
 
 GRAM_BITS, STEM_BITS = 24, 21
 FEATURES = (1 << GRAM_BITS) + (2 << STEM_BITS)
@@ -43,12 +43,10 @@ class WordParts(WordHashes):
         return value
 
 
-_WORDS = WordParts()
-
 
 def features(text: str) -> np.ndarray:
     """Hashed words, pairs of neighbours, pairs with one word between them and word beginnings, each once."""
-    parts = _WORDS.of(text.split())
+    parts = held_by_worker(WordParts, WordParts).of(text.split())
     words, low = parts >> np.uint64(2 * STEM_BITS), np.uint64((1 << STEM_BITS) - 1)
     grams = np.concatenate([
         words * HASH_BASE, words[:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + words[1:] * HASH_BASE,

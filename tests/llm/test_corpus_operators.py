@@ -129,7 +129,9 @@ def test_byte_bpe_equals_the_library(spark, odd_docs, no_docs):
     for row in found:
         assert np.frombuffer(row["ids"], "<u4").tolist() == known.encode(texts[row["doc_id"]], add_special_tokens=False).ids
         assert row["text"] == texts[row["doc_id"]]
-    assert byte_bpe.encode_documents(no_docs, vocabulary).count() == 0
+    both = byte_bpe.encode_and_decode(docs, vocabulary).collect()
+    assert {tuple(r) for r in both} == {tuple(r) for r in found}
+    assert byte_bpe.encode_and_decode(no_docs, vocabulary).count() == 0
 
 
 def test_byte_bpe_equals_the_library_on_random_strings():

@@ -27,7 +27,7 @@ PIECES = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 DOUBLE_SPACE = regex.compile(r"\p{White_Space} ")
 LAST_RANK = 1 << 40
-KNOWN_CHUNKS, KNOWN_PAIRS = 400_000, 500_000
+KNOWN_CHUNKS, KNOWN_PAIRS = 150_000, 200_000
 
 
 def byte_letters() -> dict[str, int]:

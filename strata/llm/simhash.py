@@ -15,7 +15,6 @@ fingerprint and one link each, however many they are.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.texts import doc_batches, id_and_text, stage, table_at
+from strata.llm.texts import doc_batches, forget_held, held_by_worker, id_and_text, stage, table_at
 
 SHINGLE_WORDS = 3
 MOST_BITS = 2
@@ -57,6 +56,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: st
                  text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``fingerprint`` (a long with the 64 bits) of every whole text; null counts as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_held()
         for batch in batches:
             prints = np.array([fingerprint(text, shingle_words) for _, text in doc_batches([batch])], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))],
@@ -73,40 +73,66 @@ def _syndromes(words: np.ndarray) -> np.ndarray:
     return rest
 
 
-@cache
-def anchor_offsets() -> tuple[list[list[np.ndarray]], np.ndarray]:
-    """By syndrome: what to flip to reach the code words within 3, 4 and 5 bits; and the syndromes of all words."""
+def _all_syndromes() -> np.ndarray:
+    """Syndromes of all words; that of a sum is the sum of its parts', so each bit doubles the table."""
+    table = np.zeros(1, np.int16)
+    for syndrome in _syndromes(1 << np.arange(PART_BITS, dtype=np.int64)).astype(np.int16):
+        table = np.concatenate([table, table ^ syndrome])
+    return table
+
+
+def _offsets() -> tuple[list[list[np.ndarray]], np.ndarray]:
     found: list[list[list[int]]] = [[[] for _ in range(MOST_BITS + 1)] for _ in range(1 << 11)]
     for weight in range(RADIUS + MOST_BITS + 1):
         words = np.array([sum(1 << b for b in bits) for bits in combinations(range(PART_BITS), weight)], np.int64)
         for word, syndrome in zip(words.tolist(), _syndromes(words).tolist(), strict=True):
             found[syndrome][max(0, weight - RADIUS)].append(word)
-    return ([[np.array(x, np.int64) for x in by_excess] for by_excess in found],
-            _syndromes(np.arange(1 << PART_BITS, dtype=np.int64)).astype(np.int16))
+    return [[np.array(x, np.int64) for x in by_excess] for by_excess in found], _all_syndromes()
+
+
+def anchor_offsets() -> tuple[list[list[np.ndarray]], np.ndarray]:
+    """By syndrome: what to flip to reach the code words within 3, 4 and 5 bits; and the syndromes of all words."""
+    return held_by_worker("anchors", _offsets)
+
+
+def _parts(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    mask = (1 << PART_BITS) - 1
+    return prints & mask, prints >> PART_BITS & mask
+
+
+def home_anchors(prints: np.ndarray) -> np.ndarray:
+    """The pair of code words nearest to each fingerprint (signed longs)."""
+    offsets, syndromes = anchor_offsets()
+    nearest = np.array([by_excess[0][0] for by_excess in offsets])
+    first, second = (part ^ nearest[syndromes[part]] for part in _parts(prints))
+    return first << PART_BITS | second
 
 
 def anchors(print_: int) -> np.ndarray:
-    """Anchor pairs of one fingerprint; the first is its home."""
+    """All anchor pairs of one fingerprint, its home among them."""
     offsets, syndromes = anchor_offsets()
-    mask = (1 << PART_BITS) - 1
-    first, second = print_ & mask, print_ >> PART_BITS & mask
+    first, second = _parts(print_)
     one, two = offsets[syndromes[first]], offsets[syndromes[second]]
     pairs = [((first ^ one[i])[:, None] << PART_BITS | (second ^ two[j])[None, :]).ravel()
              for i in range(MOST_BITS + 1) for j in range(MOST_BITS + 1 - i)]
     return np.concatenate(pairs)
 
 
+def _home_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(home_anchors(batch.column(1).to_numpy())), *batch.columns],
+                                         ["anchor", "node", "print"])
+
+
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         nodes, prints = (batch.column(k).to_numpy() for k in (0, 1))
         for k in range(0, len(nodes), 2000):
-            found = [anchors(int(p)) for p in prints[k:k + 2000].view(np.uint64)]
-            sizes = np.array([len(x) for x in found])
-            home = np.zeros(sizes.sum(), bool)
-            home[np.cumsum(sizes) - sizes] = True
+            found = [anchors(p) for p in prints[k:k + 2000].tolist()]
+            sizes = [len(x) for x in found]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found)), pa.array(home), pa.array(np.repeat(nodes[k:k + 2000], sizes)),
-                 pa.array(np.repeat(prints[k:k + 2000], sizes))], ["anchor", "home", "node", "print"])
+                [pa.array(np.concatenate(found)), pa.array(np.repeat(nodes[k:k + 2000], sizes)),
+                 pa.array(np.repeat(prints[k:k + 2000], sizes))], ["anchor", "node", "print"])
 
 
 def fingerprint_links(nodes: DataFrame) -> DataFrame:
@@ -114,10 +140,9 @@ def fingerprint_links(nodes: DataFrame) -> DataFrame:
 
     ``nodes`` has one row per distinct fingerprint: ``node`` (long) and ``print`` (long).
     """
-    spread = nodes.select("node", "print").mapInArrow(_anchor_rows, "anchor long, home boolean, node long, print long")
-    homes = stage(nodes.select("node", "print").mapInArrow(
-        lambda batches: (b.filter(b.column(1)) for b in _anchor_rows(batches)),
-        "anchor long, home boolean, node long, print long").drop("home"), "homes")
+    rows = "anchor long, node long, print long"
+    spread = nodes.select("node", "print").mapInArrow(_anchor_rows, rows)
+    homes = stage(nodes.select("node", "print").mapInArrow(_home_rows, rows), "homes")
     crowded = stage(homes.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor"), "crowded")
     calm = homes.join(crowded, "anchor", "left_anti").select(
         "anchor", F.col("node").alias("a"), F.col("print").alias("print_a"))

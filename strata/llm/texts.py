@@ -48,6 +48,11 @@ def held_by_worker(key: object, make: Callable[[], object]):
     return _HELD[key]
 
 
+def forget_held() -> None:
+    """Free what an earlier operator keeps in this worker, for one that needs no table of its own."""
+    _HELD.clear()
+
+
 class WordHashes(dict):
     """64-bit hash per word, computed once per distinct word while the table has room.
 
@@ -55,7 +60,7 @@ class WordHashes(dict):
     ``mark`` is given, the lowest bit tells whether it holds for the word.
     """
 
-    def __init__(self, key=lambda word: word, mark=None, limit: int = 1_000_000):
+    def __init__(self, key=lambda word: word, mark=None, limit: int = 200_000):
         super().__init__()
         self.key, self.mark, self.limit = key, mark, limit
 

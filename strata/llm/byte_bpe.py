@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -18,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.llm.texts import doc_batches, held_by_worker, id_and_text, table_at
-from strata.llm.tokenizer_files import ChunkIds, vocabulary_text
+from strata.llm.tokenizer_files import KnownIds, vocabulary_text
 
 VOCABULARY = "byte_bpe_50k.json"
 # How the byte-level tokenizers of this family split a text before merging.
@@ -81,8 +82,8 @@ class Encoder:
         self.compatible: dict[int, bool] = {}
         self.split_special = regex.compile("|".join(
             regex.escape(s) for s in sorted(self.special, key=len, reverse=True))) if self.special else None
-        self.pieces = ChunkIds(lambda new: [self._piece(piece.encode()) for piece in new], KNOWN_CHUNKS)
-        self.spaced = ChunkIds(lambda new: [self.pieces.of(PIECES.findall(" " + chunk)) for chunk in new], KNOWN_CHUNKS)
+        self.pieces = KnownIds(self._piece, KNOWN_CHUNKS)
+        self.spaced = KnownIds(lambda chunk: self.pieces.of(PIECES.findall(" " + chunk)), KNOWN_CHUNKS)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stand at one edge while ``token`` is built, each with the rank that absorbs it."""
@@ -106,10 +107,8 @@ class Encoder:
                     return False
         return True
 
-    def _piece(self, piece: bytes) -> bytes:
-        whole = self.ids.get(piece)
-        if len(piece) == 1:
-            return whole.to_bytes(4, "little")
+    def _piece(self, text: str) -> bytes:
+        piece = text.encode()
         size = len(piece)
         last, start = [-1] * (size + 1), [0] * (size + 1)
         known, done = self.compatible, 0
@@ -132,7 +131,7 @@ class Encoder:
         while size:
             ids.append(last[size])
             size = start[size]
-        return np.array(ids[::-1], "<u4").tobytes()
+        return pack(f"<{len(ids)}I", *ids[::-1])
 
     def _plain(self, text: str) -> bytes:
         # A piece holds white space only at its start, so a text can be cut before any space that follows a

@@ -38,3 +38,22 @@ class ChunkIds:
                 self.known.clear()
             self.known.update((chunk, ids) for chunk, ids in fresh.items() if len(chunk) <= LONGEST_KEPT_CHUNK)
         return b"".join(found)
+
+
+class KnownIds(dict):
+    """Ids of text chunks as bytes, each encoded alone when it is first seen; bounded like ``ChunkIds``."""
+
+    def __init__(self, encode: Callable[[str], bytes], limit: int):
+        super().__init__()
+        self.encode, self.limit = encode, limit
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self.encode(chunk)
+        if len(chunk) <= LONGEST_KEPT_CHUNK:
+            if len(self) >= self.limit:
+                self.clear()
+            self[chunk] = ids
+        return ids
+
+    def of(self, chunks: list[str]) -> bytes:
+        return b"".join(map(self.__getitem__, chunks))

@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.llm.texts import doc_batches, held_by_worker, id_and_text, table_at
+from strata.llm.texts import doc_batches, held_by_worker, id_and_text, small_batches, table_at
 from strata.llm.tokenizer_files import KnownIds, vocabulary_text
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -166,7 +166,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = held_by_worker((Encoder, sent.value), lambda: Encoder(sent.value))
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [bpe.encode(text) for _, text in doc_batches([batch])]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
@@ -181,7 +181,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = held_by_worker((Decoder, sent.value), lambda: Decoder(sent.value))
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [bpe.decode(ids.as_py()) for ids in batch.column(2)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              ["doc_id", "n_tokens", "ids", "text"])
@@ -199,7 +199,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = held_by_worker((Encoder, Decoder, sent.value), lambda: (Encoder(sent.value), Decoder(sent.value)))
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [encoder.encode(text) for _, text in doc_batches([batch])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),

@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from strata.llm.byte_bpe import byte_letters
-from strata.llm.texts import doc_batches, held_by_worker, id_and_text, table_at
+from strata.llm.texts import doc_batches, held_by_worker, id_and_text, small_batches, table_at
 from strata.llm.tokenizer_files import ChunkIds, vocabulary_text
 from strata.session import new_job_folder
 
@@ -97,7 +97,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, offset, end = word_ids(sent.value), 0, int(end_id).to_bytes(4, "little")
         shard = TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [words.of(text.replace("\n", " ").split(" ")) + end for _, text in doc_batches([batch])]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             ends = np.cumsum(sizes)

@@ -1,8 +1,8 @@
-"""Removing repeated blocks of lines, cut where the content says.
+"""Removing repeated blocks of lines, however short and wherever they stand.
 
-A rolling hash over the hashes of neighbouring lines chooses the borders, so inserting or deleting a line moves
-only the borders near it, and a block that recurs is cut alike wherever it stands. Chunks of several lines that
-occur more than once, compared byte for byte, keep their first place only.
+Every two neighbouring lines are a chunk, so chunks overlap, and a block of two lines or more that recurs consists of
+whole chunks in any surroundings. A rolling hash over the hashes of the lines finds chunks that may recur. Those that
+do, compared byte for byte, keep their first place only.
 """
 
 from __future__ import annotations
@@ -16,63 +16,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.texts import (
-    KeyFilter, doc_batches, id_and_text, ngram_hashes, signed, stage, table_at, without_ranges,
+    KeyFilter, doc_batches, id_and_text, later_places, ngram_hashes, signed, small_batches, stage, table_at,
+    without_ranges,
 )
 
-WINDOW = 2
-BORDER_ONE_IN = 3
+CHUNK_LINES = 2
 
 
-def line_chunks(lines: list[str]) -> list[tuple[int, int]]:
-    """Ranges of lines; a border follows a line if the hash over it and the line before says so."""
-    hashes = np.fromiter((xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines),
-                         np.uint64, len(lines))
-    borders = np.flatnonzero(ngram_hashes(hashes, WINDOW) % np.uint64(BORDER_ONE_IN) == 0) + WINDOW
-    ends = sorted({*borders.tolist(), len(lines)})
-    return list(zip([0, *ends[:-1]], ends, strict=True))
+def line_chunks(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first line and end of every chunk: two lines with text and the blank lines between them.
 
-
-def several_line_chunks(text: str) -> list[tuple[int, int, str]]:
-    """First line, end and content of every chunk of two lines or more that isn't blank."""
-    lines = text.split("\n")
-    chunks = ((start, end, "\n".join(lines[start:end])) for start, end in line_chunks(lines) if end - start > 1)
-    return [chunk for chunk in chunks if chunk[2].strip()]
-
-
-def _hashes(chunks: list[tuple[int, int, str]]) -> np.ndarray:
-    return np.fromiter((xxhash.xxh64_intdigest(c[2].encode("utf-8", "surrogatepass")) for c in chunks),
-                       np.uint64, len(chunks))
+    Blank lines don't count, or a single line would recur as a chunk with the blank line next to it.
+    """
+    filled = np.array([k for k, line in enumerate(lines) if line.strip()], np.int64)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(lines[k].encode("utf-8", "surrogatepass")) for k in filled),
+                         np.uint64, len(filled))
+    chunks = ngram_hashes(hashes, CHUNK_LINES)
+    return chunks, filled[:len(chunks)], filled[CHUNK_LINES - 1:] + 1
 
 
 def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``start``, ``end`` (lines) of every occurrence of a chunk but its first.
 
-    Hashes are counted first. The content of chunks that may recur is then shuffled and compared in full.
+    Hashes are counted first. The content of chunks that may recur is then shuffled and compared in full. An
+    occurrence that overlaps the first place, as in a line that stands three times in a row, begins behind it.
     """
     texts = id_and_text(docs, id_col, text_col)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_hashes(several_line_chunks(text)) for _, text in doc_batches([batch])]
+            found = [line_chunks(text.split("\n"))[0] for _, text in doc_batches([batch])]
             yield pa.RecordBatch.from_arrays([pa.array(signed(np.concatenate([np.empty(0, np.uint64), *found])))], ["key"])
 
     counted = texts.mapInArrow(keys, "key long").groupBy("key").count().where(F.col("count") > 1)
     sent = docs.sparkSession.sparkContext.broadcast(KeyFilter.build(counted, "key"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             out = []
             for doc_id, text in doc_batches([batch]):
-                chunks = several_line_chunks(text)
-                out += [(doc_id, *c) for c, seen in zip(chunks, sent.value.has(_hashes(chunks)), strict=True) if seen]
+                lines = text.split("\n")
+                chunks, starts, ends = line_chunks(lines)
+                seen = sent.value.has(chunks)
+                out += [(doc_id, start, end, "\n".join(lines[start:end]))
+                        for start, end in zip(starts[seen].tolist(), ends[seen].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row[k] for row in out], kind) for k, kind in enumerate(
                     (pa.int64(), pa.int64(), pa.int64(), pa.string()))], ["doc_id", "start", "end", "chunk"])
 
     places = stage(texts.mapInArrow(rows, "doc_id long, start long, end long, chunk string"), "chunks")
-    first = places.groupBy("chunk").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("places"))
-    return places.join(first.where("places > 1"), "chunk").where(
-        F.struct("doc_id", "start") != F.col("first")).select("doc_id", "start", "end")
+    return later_places(places, "chunk")
 
 
 def cut_lines(text: str, ranges: list[tuple[int, int]]) -> str:
@@ -85,7 +78,7 @@ def cut_lines(text: str, ranges: list[tuple[int, int]]) -> str:
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document with its text less repeated chunks: ``doc_id``, ``removed`` (lines) and ``text``.
 
-    Null counts as empty. Single lines, blank chunks and texts of one line stay as they are. Rows with the same id
+    Null counts as empty. Single lines that recur, also between blank lines, stay as they are. Rows with the same id
     are one document, so they aren't repeats of each other.
     """
     return without_ranges(docs, repeated_chunks(docs, id_col, text_col), cut_lines, id_col, text_col)

@@ -128,6 +128,14 @@ def signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
+def later_places(places: DataFrame, key: str) -> DataFrame:
+    """``doc_id``, ``start``, ``end`` of every place of a key but its first, less what overlaps the first."""
+    first = places.groupBy(key).agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count("*").alias("places"))
+    own = F.col("doc_id") == F.col("first.doc_id")
+    return places.join(first.where("places > 1"), key).where(~own | (F.col("start") != F.col("first.start"))).select(
+        "doc_id", F.when(own, F.greatest("start", "first.end")).otherwise(F.col("start")).alias("start"), "end")
+
+
 def without_ranges(docs: DataFrame, removed: DataFrame, cut: Callable[[str, list[tuple[int, int]]], str],
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``removed`` (how many units went) and the ``text`` that ``cut`` leaves.

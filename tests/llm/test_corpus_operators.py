@@ -278,6 +278,27 @@ def test_repeated_line_chunks_keep_their_first_place(spark, odd_docs, no_docs):
     assert line_chunks.remove_repeated_chunks(no_docs).count() == 0
 
 
+def test_short_blocks_of_lines_go_in_any_surroundings(spark):
+    rng = random.Random(9)
+    lines = lambda n: [f"line {rng.random()}" for _ in range(n)]
+    rows, left = [], {}
+    for size in (2, 3, 4, 5, 6, 40) * 5:
+        block = lines(size)
+        for copy in range(3):
+            before, after, k = lines(rng.randint(0, 4)), lines(rng.randint(1, 4)), len(rows)
+            rows.append((k, "\n".join([*before, *block, *after])))
+            left[k] = "\n".join([*before, *after]) if copy else rows[k][1]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(docs).collect()} == left
+
+
+def test_single_lines_stay_and_first_places_stay_whole(spark):
+    rows = [(0, "a\n\nTitle\n\nb"), (1, "c\n\nTitle\n\nd"), (2, "x\nx\nx\nx"), (3, "e\n\nf\ng"), (4, "h\ne\n\nf\n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(docs).collect()}
+    assert found == dict(rows) | {2: "x\nx", 4: "h\n"}
+
+
 # Benchmark passages
 
 

@@ -1,7 +1,9 @@
-"""Removing repeated passages: runs of several consecutive sentences that stand elsewhere already.
+"""Removing repeated passages: runs of sentences, or of parts of them, that stand elsewhere already.
 
-Every run of ``RUN`` consecutive sentences is hashed and runs are counted over all documents. A passage keeps its
-first place (smallest document id, then position); sentences covered by any later occurrence go.
+Texts are cut behind every sentence and behind words that their hash picks, so a passage falls into the same parts
+wherever it stands, also if it begins or ends within a sentence. Runs of parts with ``LEAST_WORDS`` words or more are
+hashed and counted over all documents. A passage keeps its first place (smallest document id, then position); words
+covered by any later occurrence go.
 """
 
 from __future__ import annotations
@@ -15,44 +17,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.texts import (
-    HASH_BASE, KeyFilter, WordHashes, doc_batches, held_by_worker, id_and_text, ngram_hashes, signed, stage, table_at,
+    HASH_BASE, KeyFilter, WordHashes, doc_batches, held_by_worker, id_and_text, later_places, signed, stage, table_at,
     without_ranges,
 )
 
-RUN = 3
 LEAST_WORDS = 16
-LONG_SENTENCE = 24
-SENTENCE_END = re.compile(r"[.!?…。！？][\"'”’»)\]]*$")
+WINDOW = 9
+INVERSE_BASE = np.uint64(pow(int(HASH_BASE), -1, 1 << 64))
+SENTENCE_END = tuple(".!?…。！？")
+CLOSING = "\"'”’»)]"
 WORD = re.compile(r"\S+")
 
 
-def sentence_ends(words: np.ndarray) -> np.ndarray:
-    """Word positions after each sentence.
+def part_ends(words: np.ndarray) -> np.ndarray:
+    """Word positions after each part.
 
-    A sentence of more than ``LONG_SENTENCE`` words is cut behind words that their hash picks (one in eight), so
-    that a passage within it falls into the same parts wherever it stands.
+    Parts end with a sentence, and behind the word with the least hash of any ``WINDOW`` words in a row (all of them
+    if equal). So no part is longer than ``WINDOW`` words, and a passage of 50 words always holds a run whose borders
+    don't depend on the words around the passage.
     """
-    ends = words & np.uint64(1) == 1
+    ends, windows = words & np.uint64(1) == 1, len(words) - WINDOW + 1
+    if windows > 0:
+        least, picked = words[:windows].copy(), np.zeros_like(words)
+        for k in range(1, WINDOW):
+            np.minimum(least, words[k:k + windows], out=least)
+        for k in range(WINDOW):
+            np.maximum(picked[k:k + windows], least, out=picked[k:k + windows])
+        ends |= picked == words
     ends[-1:] = True
-    sizes = np.diff(np.flatnonzero(ends) + 1, prepend=0)
-    picked = (words >> np.uint64(20)) & np.uint64(7) == 0
-    return np.flatnonzero(ends | picked & np.repeat(sizes > LONG_SENTENCE, sizes)) + 1
+    return np.flatnonzero(ends) + 1
 
 
 def sentence_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first word and end of every run of ``RUN`` sentences with ``LEAST_WORDS`` words or more."""
+    """Hash, first word and end of the shortest runs of parts with ``LEAST_WORDS`` words or more.
+
+    One begins at every border, and one ends with every sentence, so that a passage of whole sentences goes whole.
+    """
     words = held_by_worker("sentence words", lambda: WordHashes(
-        mark=lambda word: SENTENCE_END.search(word) is not None)).of(text.split())
-    ends = sentence_ends(words)
-    if len(ends) < RUN:
+        mark=lambda word: word.rstrip(CLOSING).endswith(SENTENCE_END))).of(text.split())
+    count = len(words)
+    if count < LEAST_WORDS:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    starts = np.concatenate([[0], ends[:-1]])
-    place = np.arange(len(words)) - np.repeat(starts, ends - starts)
-    powers = np.multiply.accumulate(np.full(place.max() + 1, HASH_BASE, np.uint64))
-    runs = ngram_hashes(np.add.reduceat(words * powers[place], starts), RUN)
-    starts, ends = starts[:len(runs)], ends[RUN - 1:]
-    enough = ends - starts >= LEAST_WORDS
-    return runs[enough], starts[enough], ends[enough]
+    borders = np.concatenate([[0], part_ends(words)])
+    behind = borders.searchsorted(borders + LEAST_WORDS)
+    behind = behind[behind < len(borders)]
+    last = np.append(np.flatnonzero(words[:-1] & np.uint64(1)) + 1, count)
+    last = last[last >= LEAST_WORDS]
+    before = borders.searchsorted(last - LEAST_WORDS, "right") - 1
+    more = borders[behind[before]] != last
+    starts = np.concatenate([borders[:len(behind)], borders[before[more]]])
+    ends = np.concatenate([borders[behind], last[more]])
+    sums = np.zeros(count + 1, np.uint64)
+    np.cumsum(words * np.multiply.accumulate(np.full(count, HASH_BASE)), out=sums[1:])
+    shifts = np.multiply.accumulate(np.full(count + 1, INVERSE_BASE))
+    hashes = (sums[ends] - sums[starts]) * shifts[starts]
+    return hashes ^ (hashes >> np.uint64(29)), starts, ends
 
 
 def _run_rows(known: Callable[[], KeyFilter] | None) -> Callable:
@@ -82,9 +101,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     counted = texts.mapInArrow(_run_rows(None), schema).groupBy("run").count().where(F.col("count") > 1)
     sent = docs.sparkSession.sparkContext.broadcast(KeyFilter.build(counted, "run"))
     rows = stage(texts.mapInArrow(_run_rows(lambda: sent.value), schema), "runs")
-    first = rows.groupBy("run").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("places"))
-    return rows.join(first.where("places > 1"), "run").where(
-        F.struct("doc_id", "start") != F.col("first")).select("doc_id", "start", "end")
+    return later_places(rows, "run")
 
 
 def cut_words(text: str, ranges: list[tuple[int, int]]) -> str:
@@ -100,7 +117,8 @@ def cut_words(text: str, ranges: list[tuple[int, int]]) -> str:
 def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document with its text less repeated passages: ``doc_id``, ``removed`` (words) and ``text``.
 
-    Null and empty texts, and texts of fewer than three sentences or 16 words, stay as they are (null as empty).
+    Null and empty texts, and texts of fewer than 16 words, stay as they are (null as empty). Of a passage that begins
+    or ends within a sentence, a few words at that end can stay.
     Rows with the same id are one document, so they aren't repeats of each other. Passages that recur within one
     document go too, but for the first.
     """

@@ -262,6 +262,42 @@ def test_repeated_passages_keep_their_first_place(spark, odd_docs, no_docs):
     assert sentence_spans.remove_repeated_spans(no_docs).count() == 0
 
 
+def test_repeated_passages_go_that_begin_and_end_within_a_sentence(spark):
+    rng = random.Random(10)
+
+    def prose(count: int, longest: int) -> list[str]:
+        words = []
+        while len(words) < count:
+            words += [f"w{rng.randrange(10**6)}" for _ in range(rng.randint(1, longest))]
+            words[-1] += "."
+        return words[:count]
+
+    rows, passages = [], []
+    for size in range(51, 71):
+        for longest in (3, 20, 24, 200):
+            passage = prose(size, longest)
+            for _ in range(2):
+                rows.append((len(rows), [prose(rng.randint(1, 30), 20), passage, prose(rng.randint(1, 30), 20)]))
+                passages.append(set(passage))
+    docs = spark.createDataFrame([(k, " ".join(sum(parts, []))) for k, parts in rows], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"].split() for r in sentence_spans.remove_repeated_spans(docs).collect()}
+    for k, (before, passage, after) in rows:
+        if k % 2 == 0:
+            assert found[k] == before + passage + after
+        else:
+            left = [word for word in found[k] if word in passages[k]]
+            assert [word for word in found[k] if word not in passages[k]] == before + after
+            assert len(left) <= 3 * sentence_spans.WINDOW
+
+
+def test_a_repeated_passage_of_one_word_goes(spark):
+    rows = [(0, "a b c"), (1, "d " + "ha " * 60 + "e"), (2, "f g " + "ha " * 60 + "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["text"].split() for r in sentence_spans.remove_repeated_spans(docs).collect()}
+    assert found[0] == ["a", "b", "c"] and found[1].count("ha") >= sentence_spans.LEAST_WORDS
+    assert found[2].count("ha") <= 2 * sentence_spans.WINDOW and found[2][:2] + found[2][-1:] == ["f", "g", "h"]
+
+
 def test_repeated_line_chunks_keep_their_first_place(spark, odd_docs, no_docs):
     rng = random.Random(8)
     lines = lambda n: [f"line {rng.random()}" for _ in range(n)]

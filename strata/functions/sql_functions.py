@@ -1,15 +1,13 @@
-"""SQL expression functions and a per-partition table function.
+"""SQL expression functions and a summary per group.
 
 ``register_sql_functions`` defines the arithmetic helpers as SQL functions
 (``CREATE TEMPORARY FUNCTION ... RETURN``), which Spark inlines into the
-calling plan like any built-in expression. ``summary_by_partition`` is the
-grouped table-function form: one pandas call per group, used to cross-check
-the native summary statistics.
+calling plan like any built-in expression. ``summary_by_partition`` gives
+summary statistics of several columns per group.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,27 +32,17 @@ def square_elements(values):
     return F.transform(values, lambda x: x * x)
 
 
-SUMMARY_SCHEMA = ("group_key string, column_name string, n bigint, mean double, stddev double, min double, "
-                  "q1 double, median double, q3 double, max double")
-
-
-def _summarize(pdf: pd.DataFrame) -> pd.DataFrame:
-    out = []
-    for col in [c for c in pdf.columns if c != "group_key"]:
-        s = pdf[col].dropna().astype("float64")
-        if s.empty:
-            continue
-        out.append({"group_key": pdf["group_key"].iloc[0], "column_name": col, "n": len(s), "mean": s.mean(),
-                    "stddev": s.std(ddof=1) if len(s) > 1 else None, "min": s.min(),
-                    "q1": s.quantile(0.25), "median": s.quantile(0.5), "q3": s.quantile(0.75), "max": s.max()})
-    return pd.DataFrame(out, columns=[f.split()[0] for f in SUMMARY_SCHEMA.split(", ")])
-
-
 def summary_by_partition(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    """Per group and column: count, mean, sample deviation, min, quartiles, max (one pandas call per group).
+    """Per group and column: count, mean, sample deviation, min, quartiles, max; nulls and NaN don't count.
 
-    A grouped table function holds one group in memory, so it suits bounded
-    groups; the native ``devices.metric_summary`` is the scalable form.
+    Plain aggregates, so a large group is combined map-side. Columns without values in a group have no row there.
     """
-    data = df.select(F.col(key).cast("string").alias("group_key"), *cols)
-    return data.groupBy("group_key").applyInPandas(_summarize, SUMMARY_SCHEMA)
+    pairs = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols))
+    values = df.select(F.col(key).cast("string").alias("group_key"), F.inline(pairs)).where("v IS NOT NULL AND NOT isnan(v)")
+    v = F.col("v")
+    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    return values.groupBy("group_key", "column_name").agg(
+        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"), F.min(v).alias("min"),
+        q.alias("_q"), F.max(v).alias("max")).select(
+        "group_key", "column_name", "n", "mean", "stddev", "min", F.col("_q")[0].alias("q1"),
+        F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max")

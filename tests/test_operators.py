@@ -72,6 +72,15 @@ def test_summary_by_partition_matches_native(spark):
         assert abs(got[(r.id, "col1")].q1 - r.q1) < 1e-12 and abs(got[(r.id, "col1")].stddev - r.sd) < 1e-12
 
 
+def test_summary_by_partition_never_loads_a_group_into_python(spark):
+    df = spark.createDataFrame([(None, 1.0, None), ("a", 2.0, float("nan")), ("a", None, 4.0)], "id string, x double, y double")
+    summary = summary_by_partition(df, "id", ["x", "y"])
+    assert "Pandas" not in summary._jdf.queryExecution().toString()
+    assert {tuple(r) for r in summary.collect()} == {
+        (None, "x", 1, 1.0, None, 1.0, 1.0, 1.0, 1.0, 1.0), ("a", "x", 1, 2.0, None, 2.0, 2.0, 2.0, 2.0, 2.0),
+        ("a", "y", 1, 4.0, None, 4.0, 4.0, 4.0, 4.0, 4.0)}
+
+
 def test_error_log_appends(spark, sf001, scratch):
     from strata.plans import staff
     from strata.session import read_table

@@ -11,7 +11,6 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from strata.llm.vector_blocks import first_columns
 # characters in bytes above ASCII, which stay.
 TERM_BYTES = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 ITEMS_AT_ONCE = 1000
+NEAR = 8
 CELLS_AT_ONCE = 4_000_000
 
 
@@ -61,9 +61,9 @@ class SharingPlan:
 def sharing_plan(items: list[list[bytes]]) -> SharingPlan:
     """Mine term sets that several items share.
 
-    A term's second occurrence in an item is a symbol of its own, so every item is a set of symbols. Ordered by how
-    many items hold them, symbols that stand together in the most items are joined into one, again and again,
-    until no two neighbours are shared.
+    A term's second occurrence in an item is a symbol of its own, so every item is a set of symbols. The two symbols
+    that most items share are joined into one, again and again, until no two are shared. Only symbols that are
+    near each other by how many items hold them are compared, so long items take no more time for each term.
     """
     terms = {term: n for n, term in enumerate(sorted({term for item in items for term in item}))}
     symbols = [[(k, terms[term]) for term, count in Counter(item).items() for k in range(count)] for item in items]
@@ -71,32 +71,32 @@ def sharing_plan(items: list[list[bytes]]) -> SharingPlan:
     ordered = sorted(held, key=lambda symbol: (-held[symbol], symbol))
     place = {symbol: n for n, symbol in enumerate(ordered)}
     value = [term for _, term in ordered]  # of each place, and then of each joined symbol
-    rows, rounds, size = [sorted(place[symbol] for symbol in item) for item in symbols], [], len(terms)
+    rows, rounds, size = [{place[symbol] for symbol in item} for item in symbols], [], len(terms)
     while True:
         joined: dict[int, tuple[int, int]] = {}
         taken: set[int] = set()
-        for pair, count in Counter(pair for row in rows for pair in pairwise(row)).most_common():
+        for pair, count in Counter(pair for row in rows for pair in _near_pairs(sorted(row))).most_common():
             if count < 2:
                 break
             if taken.isdisjoint(pair):
                 taken.update(pair)
                 joined[pair[0]] = pair[1], len(value) + len(joined)
         if not joined:
-            return SharingPlan(terms, rounds, [np.array([value[s] for s in row], np.int64) for row in rows])
+            return SharingPlan(terms, rounds, [np.array([value[s] for s in sorted(row)], np.int64) for row in rows])
         rounds.append((np.array([value[left] for left in joined]), np.array([value[right] for right, _ in joined.values()])))
         value += range(size, size + len(joined))
         size += len(joined)
-        rows = [_joined(row, joined) for row in rows]
+        for row in rows:
+            for left in row & joined.keys():
+                right, symbol = joined[left]
+                if right in row:
+                    row -= {left, right}
+                    row.add(symbol)
 
 
-def _joined(row: list[int], joined: dict[int, tuple[int, int]]) -> list[int]:
-    out, k = [], 0
-    while k < len(row):
-        right, symbol = joined.get(row[k], (None, None))
-        whole = right is not None and k + 1 < len(row) and row[k + 1] == right
-        out.append(symbol if whole else row[k])
-        k += 1 + whole
-    return out
+def _near_pairs(row: list[int]) -> Iterator[tuple[int, int]]:
+    for gap in range(1, min(NEAR, len(row))):
+        yield from zip(row, row[gap:])
 
 
 def term_counts(docs: DataFrame, terms: dict[bytes, int]) -> DataFrame:

@@ -86,19 +86,24 @@ def sigmoid(x: np.ndarray | float) -> np.ndarray:
 
 
 def _learn(rows: pd.DataFrame) -> pd.DataFrame:
-    """Weights from one pass after another over the rows; features of fewer than ``LEAST_ROWS`` rows are left out."""
+    """Weights from one pass after another over the rows; features of fewer than ``LEAST_ROWS`` rows are left out.
+
+    The learner's arrays hold the features that are left, not every possible hash.
+    """
     rows = rows.sort_values(["turn", "doc_id"])
-    found = [features(text) for text in rows["text"]]
-    seen = np.zeros(FEATURES, np.int32)
+    found = [features(text).astype(np.int32) for text in rows["text"]]
+    seen = np.zeros(FEATURES, np.int16)
     for at in found:
-        seen[at] += 1
-    found = [at[seen[at] >= LEAST_ROWS] for at in found]
-    model = Ftrl(FEATURES)
+        seen[at] += seen[at] < LEAST_ROWS
+    known = np.flatnonzero(seen == LEAST_ROWS)
+    found = [np.searchsorted(known, at[seen[at] == LEAST_ROWS]) for at in found]
+    del seen
+    model = Ftrl(len(known))
     for _ in range(EPOCHS):
         for at, label in zip(found, rows["toxic"], strict=True):
             model.learn(at, label)
     used = np.flatnonzero(np.abs(model.z) > L1)
-    return pd.DataFrame({"feature": np.append(used, BIAS), "weight": np.append(model.weights(used), model.bias).astype(float)})
+    return pd.DataFrame({"feature": np.append(known[used], BIAS).astype(np.int64), "weight": np.append(model.weights(used), model.bias).astype(float)})
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",

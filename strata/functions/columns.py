@@ -9,13 +9,6 @@ from pyspark.sql import functions as F
 
 WHOLE = "decimal(38,0)"
 
-# A JSON object member whose value is null, in compact JSON as Spark writes it.
-# A string in compact JSON never holds an unescaped quote, so a member can only
-# start right after '{' or ','. The possessive quantifiers keep long strings off the matcher's stack.
-_KEY = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_NULL_MEMBER_AFTER_COMMA = r"," + _KEY + r":null(?=[,}])"
-_NULL_MEMBER_FIRST = r"\{" + _KEY + r":null(,|(?=\}))"
-
 
 def ntz(value: datetime | date | str) -> Column:
     """A zone-free timestamp literal, so comparisons push down to the scan."""
@@ -29,17 +22,6 @@ def whole_or_zero(text: Column) -> Column:
     return F.coalesce(text.try_cast(WHOLE), F.lit(0).cast(WHOLE))
 
 
-def strip_null_members(json_text: Column) -> Column:
-    """Remove object members whose value is JSON null, at any depth.
-
-    Works on compact JSON (as produced by ``to_json``); array elements that are
-    null are kept, and an object left empty stays as ``{}``.
-    """
-    # After the first pass a null member can only be the first of its object.
-    without_later = F.regexp_replace(json_text, _NULL_MEMBER_AFTER_COMMA, "")
-    return F.regexp_replace(without_later, _NULL_MEMBER_FIRST, "{")
-
-
 def strip_bom(text: Column) -> Column:
     """Drop one leading byte-order mark."""
     return F.regexp_replace(text, "^﻿", "")
@@ -88,18 +70,26 @@ def starts_json_object(text: Column) -> Column:
     return _json_trim(text).startswith("{")
 
 
-def only_json_value(text: Column) -> Column:
-    """The text of the one JSON value that ``text`` holds, repeated keys allowed; NULL for anything else.
+def _sealed(text: Column) -> tuple[Column, Column]:
+    """``text`` as the first of two array elements, and the second: a number that follows from ``text``.
 
-    Spark's JSON parsers stop after the first complete value. Within brackets, further content makes the text
-    invalid or gives a second element.
+    Spark's JSON parsers stop after the first complete value. Text that closes the array itself, or holds several
+    values, can't also end in its own hash, so only one whole value gives exactly these two elements.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    return F.when(F.size(elements) == 1, elements[0])
+    seal = F.xxhash64(text)
+    return F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")), seal
+
+
+def only_json_value(text: Column) -> Column:
+    """The text of the one JSON value that ``text`` holds, repeated keys allowed; NULL for anything else."""
+    sealed, seal = _sealed(text)
+    elements = F.from_json(sealed, "array<string>")
+    return F.when((F.size(elements) == 2) & (F.get(elements, 1) == seal.cast("string")), F.get(elements, 0))
 
 
 def parse_json_strict(text: Column) -> Column:
     """``try_parse_json`` that also rejects anything behind the first value."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    elements = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(elements) == 1, elements[0])
+    sealed, seal = _sealed(text)
+    elements = F.try_variant_get(F.try_parse_json(sealed), "$", "array<variant>")
+    whole = (F.size(elements) == 2) & (F.try_variant_get(F.get(elements, 1), "$", "long") == seal)
+    return F.when(whole, F.get(elements, 0))

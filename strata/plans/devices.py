@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import ntz, parse_json_strict, parse_ymd, starts_json_object
+from strata.functions.json_cleaning import clean_json
 from strata.functions.masks import JSON_MASK
 from strata.operators.partitioning import by_key
 from strata.session import read_table
@@ -162,6 +163,15 @@ def mask_payload_member(events: DataFrame, member: str = "device_id", mask: str
     return events.select("event_id", F.to_json(masked).alias("event_data"), "ingestion_time")
 
 
+def clean_payloads(events: DataFrame) -> DataFrame:
+    """Events whose payload is cleaned at every depth: trimmed text, null tokens and null members removed.
+
+    A payload that isn't one valid JSON object, or repeats a member name anywhere, becomes NULL; every event stays.
+    """
+    return events.select("event_id", clean_json(F.col("event_data"), only_objects=True).alias("event_data"),
+                         "ingestion_time")
+
+
 def duplicate_event_ids(events: DataFrame) -> DataFrame:
     """Event ids delivered more than once, with first and last arrival and payload variety."""
     return (events.groupBy("event_id")
@@ -191,6 +201,10 @@ def device_payload_masked_at(spark: SparkSession, base: str) -> DataFrame:
     return mask_payload_member(read_table(spark, base, "device_events"))
 
 
+def device_payload_clean_at(spark: SparkSession, base: str) -> DataFrame:
+    return clean_payloads(read_table(spark, base, "device_events"))
+
+
 def duplicate_event_ids_at(spark: SparkSession, base: str) -> DataFrame:
     return duplicate_event_ids(read_table(spark, base, "device_events"))
 

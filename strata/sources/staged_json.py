@@ -49,14 +49,17 @@ def split_documents(files: DataFrame) -> DataFrame:
     is_array = starts_json_array(F.col("_text"))
     whole = F.when(~is_array, parse_json_strict(F.col("_text")))
     elements = F.when(is_array, F.from_json(only_json_value(F.col("_text")), "array<string>"))
+    # Elements come from the parsed array, which keeps every digit. Only where a repeated key spoils the whole array
+    # is each element parsed from its own text.
+    exact = F.when(is_array, F.try_variant_get(parse_json_strict(F.col("_text")), "$", "array<variant>"))
     units = staged.select("file_name", "file_md5", "last_modified", is_array.alias("_is_array"),
-                          whole.alias("_whole"), elements.alias("_elements"), "_text")
+                          whole.alias("_whole"), elements.alias("_elements"), exact.alias("_exact"), "_text")
     object_invalid = F.col("_whole").isNull() & F.json_object_keys(only_json_value(F.col("_text"))).isNull()
     file_invalid = F.when(F.col("_is_array"), F.col("_elements").isNull()).otherwise(object_invalid)
     docs = F.when(file_invalid, F.array(F.struct(
         F.lit(None).cast("int").alias("row_number"), F.lit(None).cast("variant").alias("doc"),
         F.lit(INVALID_JSON).alias("parse_error"))))
-    parsed = F.transform("_elements", F.try_parse_json)
+    parsed = F.coalesce("_exact", F.transform("_elements", F.try_parse_json))
     docs = docs.when(F.col("_is_array"), F.transform(parsed, lambda v, i: F.struct(
         (i + 1).cast("int").alias("row_number"), v.alias("doc"),
         F.when(v.isNull(), F.lit(DUPLICATE_KEY)).alias("parse_error"))))

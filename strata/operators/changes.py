@@ -2,21 +2,17 @@
 
 Parquet tables do not support in-place ``UPDATE`` or ``DELETE``, so each change
 is a transform of the current rows whose result is written as a new version
-(see ``publish``). Row counts that procedural code reads after a statement
+(see ``versions``). Row counts that procedural code reads after a statement
 (rows updated, whether any was found) come from one aggregate, never from a
 driver loop.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Mapping, Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from strata.session import existing_table
 
 
 def update_where(df: DataFrame, cond: Column, sets: Mapping[str, Column]) -> DataFrame:
@@ -121,39 +117,6 @@ def assign_ids(df: DataFrame, order: Sequence[Column], start: int = 1, step: int
     return seq.withColumn(name, (F.lit(start) + (F.col("_seq") - 1) * F.lit(step)).cast("bigint")).drop("_seq")
 
 
-class VersionedTable:
-    """A Parquet table whose every change is a new version folder.
-
-    ``publish`` writes the new rows to a fresh folder and then records it as
-    current, so a plan never overwrites files it is reading and a failed
-    write leaves the previous version in place.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-        self.pointer = os.path.join(root, "_current")
-
-    def current_path(self) -> str | None:
-        pointer = existing_table(self.spark, self.pointer, "text")
-        rows = pointer.collect() if pointer is not None else []
-        return rows[0][0] if rows else None
-
-    def read(self) -> DataFrame | None:
-        path = self.current_path()
-        return self.spark.read.parquet(path) if path else None
-
-    def publish(self, df: DataFrame, mode: str = "replace") -> str:
-        """``replace`` the rows, ``append`` to them, or ``ignore`` when a version exists."""
-        current = self.read()
-        if mode == "ignore" and current is not None:
-            return self.current_path()
-        rows = df if (mode == "replace" or current is None) else current.unionByName(df)
-        target = os.path.join(self.root, f"v-{datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}")
-        rows.write.mode("errorifexists").parquet(target)
-        self.spark.createDataFrame([(target,)], "p string").coalesce(1).write.mode("overwrite").text(self.pointer)
-        return target
-
-
 def scan_table(spark: SparkSession, name: str, params: Mapping[str, object] | None = None,
                where: str | None = None) -> DataFrame:
     """Scan a table whose name and filter values arrive at run time, with bound parameters."""

@@ -118,9 +118,23 @@ def lookup_or_all(df: DataFrame, key: str, value) -> DataFrame:
     return df.filter(hit | (matches == 0))
 
 
-def null_safe_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column], cols: Sequence[str],
+                  name: str = "previous") -> DataFrame:
+    """Every row with ``cols`` of the row before it, within equal ``keys``, as the struct ``name``; NULL for the first.
+
+    Rows are range-partitioned over keys and order together, so one key with very many rows spreads over tasks.
+    What a partition's first rows need from the partition before it is one row per partition. With a descending
+    ``order`` this gives the next row.
+    """
+    ranged = _ranged(df, [*[F.asc_nulls_first(k) for k in keys], *order])
+    row = F.struct(*keys, *cols)
+    last = ranged.groupBy("_pid").agg(F.max_by(row, "_pos").alias("_row"))
+    before = last.select("_pid", F.lag("_row").over(Window.orderBy("_pid")).alias("_before"))
+    here = F.lag(row).over(Window.partitionBy("_pid").orderBy("_pos"))
+    joined = ranged.withColumn("_here", here).join(F.broadcast(before), "_pid")
+    found = F.coalesce("_here", "_before")
+    same = found.isNotNull()
+    for key in keys:
+        same = same & found[key].eqNullSafe(F.col(key))
+    return joined.withColumn(name, F.when(same, F.struct(*[found[c].alias(c) for c in cols]))).drop(
+        "_pid", "_pos", "_here", "_before")

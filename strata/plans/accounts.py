@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import masks
-from strata.operators.changes import VersionedTable, add_column_backfill
+from strata.operators.changes import add_column_backfill
 from strata.operators.masking import apply_masks, mask_by_tag, masked_view, with_tags
 from strata.operators.quality import null_counts
 from strata.operators.relational import dense_sequence, lookup_or_all
+from strata.operators.versions import VersionedTable
 from strata.session import RunContext, read_table
 
 # Direct column policies of the account-holder table.

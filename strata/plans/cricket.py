@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import parse_ymd, strip_null_members
+from strata.functions.columns import parse_ymd
+from strata.functions.json_cleaning import without_null_members
 from strata.operators.partitioning import by_key
 from strata.operators.quality import rows_with_duplicate_key
 from strata.operators.relational import dense_sequence
@@ -26,6 +27,8 @@ from strata.sources.staged_json import split_documents
 
 MISSING_PART = "missing_part"
 PARTS = ("meta", "info", "innings")
+# What tells the documents of current matches apart, also two versions of a file with the same time.
+DOCUMENT = ("stg_file_name", "stg_file_hashkey", "stg_file_row_number")
 
 
 def _present(v: Column) -> Column:
@@ -46,7 +49,7 @@ def match_raw(files: DataFrame) -> DataFrame:
     """Accepted documents as meta, info and innings JSON text (null members removed), with lineage."""
     docs = classified_matches(files).filter(F.col("reject_reason").isNull())
     return docs.select(
-        *[strip_null_members(F.to_json(F.try_variant_get("doc", f"$.{p}", "variant"))).alias(p) for p in PARTS],
+        *[without_null_members(F.to_json(F.try_variant_get("doc", f"$.{p}", "variant"))).alias(p) for p in PARTS],
         F.col("file_name").alias("stg_file_name"), F.col("row_number").alias("stg_file_row_number"),
         F.col("file_md5").alias("stg_file_hashkey"), F.col("last_modified").alias("stg_modified_ts"))
 
@@ -98,7 +101,7 @@ def current_matches(raw: DataFrame) -> DataFrame:
     # are not sorted together; the surviving documents are spread again for the flattening.
     latest = by_key(raw.withColumn("_r", F.rank().over(w)).filter(F.col("_r") == 1).drop("_r"),
                     "stg_file_name", "stg_file_row_number")
-    return latest.select("stg_file_name", "stg_file_row_number", F.try_parse_json("info").alias("info"),
+    return latest.select(*DOCUMENT, F.try_parse_json("info").alias("info"),
                          F.try_parse_json("innings").alias("innings"))
 
 
@@ -136,19 +139,20 @@ def match_detail(current: DataFrame) -> DataFrame:
     return current.select(*_detail_columns(F.col("info")))
 
 
-def match_players(current: DataFrame) -> DataFrame:
-    """One row per (match, team key, listed player)."""
-    squads = current.select("stg_file_name", _i(F.col("info"), "$.match_type_number").alias("match_type_number"),
+def match_players(current: DataFrame, *document: str) -> DataFrame:
+    """One row per (match, team key, listed player); ``document`` names more columns of ``current`` to keep."""
+    keep = ("stg_file_name", *(c for c in document if c != "stg_file_name"))
+    squads = current.select(*keep, _i(F.col("info"), "$.match_type_number").alias("match_type_number"),
                             F.explode(F.try_variant_get("info", "$.players", "map<string,array<variant>>"))
                             .alias("country", "_names"))
-    return squads.select("stg_file_name", "match_type_number", "country",
-                         F.explode("_names").alias("_n")).select(
-        "stg_file_name", "match_type_number", "country", F.try_variant_get("_n", "$", "string").alias("player_name"))
+    return squads.select(*keep, "match_type_number", "country", F.explode("_names").alias("_n")).select(
+        *keep, "match_type_number", "country", F.try_variant_get("_n", "$", "string").alias("player_name"))
 
 
 def balls(current: DataFrame) -> DataFrame:
-    """One row per delivery, with positions and the raw extras and wickets."""
-    inn = current.select("stg_file_name", "stg_file_row_number",
+    """One row per delivery, with positions, the match's teams and the raw extras and wickets."""
+    inn = current.select(*DOCUMENT, *[_s(F.col("info"), f"$.teams[{k}]").alias(name) for k, name in
+                                      enumerate(("first_team", "second_team"))],
                          _i(F.col("info"), "$.match_type_number").alias("match_type_number"),
                          F.posexplode(F.try_variant_get("innings", "$", "array<variant>")).alias("_ip", "_inn"))
     overs = inn.select("*", _s(F.col("_inn"), "$.team").alias("team"),
@@ -157,7 +161,7 @@ def balls(current: DataFrame) -> DataFrame:
                         F.posexplode(F.try_variant_get("_ov", "$.deliveries", "array<variant>")).alias("_bp", "_d"))
     d = F.col("_d")
     return dels.select(
-        "stg_file_name", "stg_file_row_number", "match_type_number", (F.col("_ip") + 1).cast("int").alias("innings"),
+        *DOCUMENT, "first_team", "second_team", "match_type_number", (F.col("_ip") + 1).cast("int").alias("innings"),
         "team", "over", (F.col("_bp") + 1).cast("int").alias("ball"),
         _s(d, "$.bowler").alias("bowler"), _s(d, "$.batter").alias("batter"),
         _s(d, "$.non_striker").alias("non_striker"),
@@ -180,12 +184,12 @@ def match_deliveries(current: DataFrame) -> DataFrame:
         _s(w, "$.fielders[0].name").alias("player_out_fielders"))
 
 
-def delivery_rows(current: DataFrame) -> DataFrame:
-    """One row per ball: extras types sorted and joined, first wicket."""
+def delivery_rows(current: DataFrame, *document: str) -> DataFrame:
+    """One row per ball: extras types sorted and joined, first wicket; ``document`` as in ``match_players``."""
     b = balls(current)
     kinds = F.array_join(F.array_sort(F.map_keys("_extras")), ",")
     return b.select(
-        "stg_file_name", "innings", "team", "over", "ball", "bowler", "batter", "non_striker", "runs", "extra_runs",
+        "stg_file_name", *[c for c in document if c != "stg_file_name"], "innings", "team", "over", "ball", "bowler", "batter", "non_striker", "runs", "extra_runs",
         F.when(F.size(F.map_keys("_extras")) > 0, kinds).alias("extra_type"),
         _s(F.col("_wickets")[0], "$.player_out").alias("player_out"),
         _s(F.col("_wickets")[0], "$.kind").alias("player_out_kind"))
@@ -211,77 +215,83 @@ def date_dim(detail: DataFrame) -> DataFrame:
         dow.isin(0, 6).alias("isweekend"))
 
 
+def team_names(detail: DataFrame) -> DataFrame:
+    return (detail.select(F.col("first_team").alias("team_name"))
+            .union(detail.select(F.col("second_team").alias("team_name")))
+            .filter(F.col("team_name").isNotNull()).distinct())
+
+
 def team_dim(detail: DataFrame) -> DataFrame:
-    names = (detail.select(F.col("first_team").alias("team_name"))
-             .union(detail.select(F.col("second_team").alias("team_name")))
-             .filter(F.col("team_name").isNotNull()).distinct())
-    return _numbered(names, ["team_name"], "team_id").select("team_id", "team_name")
+    return _numbered(team_names(detail), ["team_name"], "team_id").select("team_id", "team_name")
+
+
+def player_names(players: DataFrame) -> DataFrame:
+    return players.select(F.col("country").alias("team_name"), "player_name").distinct()
 
 
 def player_dim(players: DataFrame, teams: DataFrame) -> DataFrame:
-    pairs = players.select(F.col("country").alias("team_name"), "player_name").distinct()
-    numbered = _numbered(pairs, ["team_name", "player_name"], "player_id")
+    numbered = _numbered(player_names(players), ["team_name", "player_name"], "player_id")
     return numbered.join(teams, "team_name", "left").select("player_id", "team_id", "team_name", "player_name")
 
 
+def venue_names(detail: DataFrame) -> DataFrame:
+    return (detail.filter(F.col("venue").isNotNull())
+            .select(F.col("venue").alias("venue_name"), F.coalesce("city", F.lit("NA")).alias("city")).distinct())
+
+
 def venue_dim(detail: DataFrame) -> DataFrame:
-    venues = (detail.filter(F.col("venue").isNotNull())
-              .select(F.col("venue").alias("venue_name"), F.coalesce("city", F.lit("NA")).alias("city")).distinct())
-    return _numbered(venues, ["venue_name", "city"], "venue_id").select("venue_id", "venue_name", "city")
+    return _numbered(venue_names(detail), ["venue_name", "city"], "venue_id").select("venue_id", "venue_name", "city")
 
 
-def referee_dim(current: DataFrame) -> DataFrame:
+def referee_names(current: DataFrame) -> DataFrame:
     def named(path: str, kind: str) -> DataFrame:
         return current.select(F.explode(F.try_variant_get("info", path, "array<string>")).alias("referee_name"),
                               F.lit(kind).alias("referee_type"))
-    officials = named("$.officials.umpires", "umpire").union(
+    return named("$.officials.umpires", "umpire").union(
         named("$.officials.match_referees", "match_referee")).distinct()
-    return _numbered(officials, ["referee_name", "referee_type"], "referee_id").select(
+
+
+def referee_dim(current: DataFrame) -> DataFrame:
+    return _numbered(referee_names(current), ["referee_name", "referee_type"], "referee_id").select(
         "referee_id", "referee_name", "referee_type")
 
 
+def match_type_names(detail: DataFrame) -> DataFrame:
+    return detail.select("match_type").filter(F.col("match_type").isNotNull()).distinct()
+
+
 def match_type_dim(detail: DataFrame) -> DataFrame:
-    kinds = detail.select("match_type").filter(F.col("match_type").isNotNull()).distinct()
-    return _numbered(kinds, ["match_type"], "match_type_id").select("match_type_id", "match_type")
+    return _numbered(match_type_names(detail), ["match_type"], "match_type_id").select("match_type_id", "match_type")
 
 
 SIDE_MEASURES = ("overs_played", "bowls_played", "extra_bowls_played", "extra_runs_scored", "fours", "sixes",
                  "total_score", "wicket_lost")
 
 
-def match_fact(current: DataFrame, detail: DataFrame | None = None) -> DataFrame:
+def match_fact(current: DataFrame, *more: str) -> DataFrame:
     """Per match, both sides' overs, balls, extras, boundaries, score and wickets.
 
-    Match-level columns come from one projection of the current documents and
-    side measures from one aggregation of their balls; the two meet in joins
-    on the (small) match rows. ``detail`` is accepted for symmetry but the
-    match columns are derived here in the same pass as the over settings.
+    One aggregation of the balls measures both sides of a document; ``more`` names further columns of
+    ``match_detail`` to keep.
     """
-    b = balls(current)
-    per_side = b.groupBy("stg_file_name", "stg_file_row_number", "team").agg(
-        F.countDistinct("over").alias("overs_played"), F.count(F.lit(1)).alias("bowls_played"),
-        F.count_if(F.size(F.map_keys("_extras")) > 0).alias("extra_bowls_played"),
-        F.sum("extra_runs").alias("extra_runs_scored"), F.count_if(F.col("runs") == 4).alias("fours"),
-        F.count_if(F.col("runs") == 6).alias("sixes"), F.sum("total").alias("total_score"),
-        F.sum(F.coalesce(F.size("_wickets"), F.lit(0))).alias("wicket_lost"))
+    extras, wickets = F.size(F.map_keys("_extras")) > 0, F.coalesce(F.size("_wickets"), F.lit(0))
+    measures = []
+    for side, team in (("a", "first_team"), ("b", "second_team")):
+        own = F.col("team") == F.col(team)
+        values = (F.size(F.collect_set(F.when(own, F.col("over")))), F.count_if(own), F.count_if(own & extras),
+                  F.sum(F.when(own, F.col("extra_runs"))), F.count_if(own & (F.col("runs") == 4)),
+                  F.count_if(own & (F.col("runs") == 6)), F.sum(F.when(own, F.col("total"))), F.sum(F.when(own, wickets)))
+        measures += [v.alias(f"{m}_by_team_{side}") for m, v in zip(SIDE_MEASURES, values, strict=True)]
+    sides = balls(current).groupBy(*DOCUMENT).agg(*measures)
     i = F.col("info")
-    fact = current.select(*_detail_columns(i), F.col("stg_file_row_number").alias("_row"), _i(i, "$.overs").alias("total_overs"),
-                          _i(i, "$.balls_per_over").alias("balls_per_over"))
-    for side, team_col in (("a", "first_team"), ("b", "second_team")):
-        s = per_side.select(F.col("stg_file_name").alias("_f"), F.col("stg_file_row_number").alias("_r"),
-                            F.col("team").alias("_t"),
-                            *[F.col(m).alias(f"{m}_{side}") for m in SIDE_MEASURES])
-        fact = fact.join(s, (fact["stg_file_name"] == s["_f"]) & (fact["_row"] == s["_r"])
-                         & (fact[team_col] == s["_t"]), "left").drop("_f", "_r", "_t")
-
-    def measure(m: str, side: str) -> Column:
-        return F.coalesce(F.col(f"{m}_{side}"), F.lit(0)).cast("int").alias(f"{m}_by_team_{side}")
-
+    fact = current.select(*DOCUMENT[1:], *_detail_columns(i), _i(i, "$.overs").alias("total_overs"),
+                          _i(i, "$.balls_per_over").alias("balls_per_over")).join(sides, list(DOCUMENT), "left")
     return fact.select(
         "stg_file_name", "match_type_number", "event_date", "match_type", "venue",
         F.col("first_team").alias("team_a"), F.col("second_team").alias("team_b"), "total_overs", "balls_per_over",
-        *[measure(m, "a") for m in SIDE_MEASURES], *[measure(m, "b") for m in SIDE_MEASURES],
-        "toss_winner", "toss_decision", "match_result", "winner")
+        *[F.coalesce(F.col(f"{m}_by_team_{side}"), F.lit(0)).cast("int").alias(f"{m}_by_team_{side}")
+          for side in "ab" for m in SIDE_MEASURES],
+        "toss_winner", "toss_decision", "match_result", "winner", *more)
 
 
 def star_checks(current: DataFrame, detail: DataFrame, players: DataFrame) -> DataFrame:
@@ -308,67 +318,6 @@ def star_checks(current: DataFrame, detail: DataFrame, players: DataFrame) -> Da
     return out if out is not None else spark.createDataFrame([], "check_name string, failing_rows bigint")
 
 
-UNKNOWN_TEAM_ID = 0
-
-
-def _team_key(teams: DataFrame, name_col: str, alias: str) -> tuple[DataFrame, Column]:
-    t = teams.select(F.col("team_name").alias(f"_{alias}_name"), F.col("team_id").alias(alias))
-    return t, F.col(name_col) == F.col(f"_{alias}_name")
-
-
-def keyed_match_fact(current: DataFrame, fact: DataFrame, detail: DataFrame, dates: DataFrame, teams: DataFrame,
-                     venues: DataFrame, kinds: DataFrame, referees: DataFrame) -> DataFrame:
-    """The match fact with surrogate keys into the date, team, venue, match-type and official dimensions.
-
-    Team keys cover both sides, the toss winner and the winner; a winner of
-    'NA' (a tie or no result) or a team missing from the dimension maps to
-    the unknown member ``UNKNOWN_TEAM_ID``. The official key is the match's
-    first listed referee. Every join is a left join on a dimension, so no
-    fact row is lost.
-    """
-    out = fact.join(detail.select("stg_file_name", F.coalesce("city", F.lit("NA")).alias("_city")),
-                    "stg_file_name", "left")
-    out = out.join(dates.select(F.col("full_dt").alias("_dt"), "date_id"), F.col("event_date") == F.col("_dt"),
-                   "left").drop("_dt")
-    for name_col, alias in (("team_a", "team_a_id"), ("team_b", "team_b_id"), ("toss_winner", "toss_winner_id"),
-                            ("winner", "winner_id")):
-        t, cond = _team_key(teams, name_col, alias)
-        out = out.join(t, cond, "left").drop(f"_{alias}_name").withColumn(
-            alias, F.coalesce(F.col(alias), F.lit(UNKNOWN_TEAM_ID)))
-    out = out.join(venues.select(F.col("venue_name").alias("_v"), F.col("city").alias("_vc"), "venue_id"),
-                   (F.col("venue") == F.col("_v")) & (F.col("_city") == F.col("_vc")), "left").drop("_v", "_vc", "_city")
-    out = out.join(kinds.select(F.col("match_type").alias("_mt"), "match_type_id"),
-                   F.col("match_type") == F.col("_mt"), "left").drop("_mt")
-    first_ref = current.select(F.col("stg_file_name").alias("_f"),
-                               _s(F.col("info"), "$.officials.match_referees[0]").alias("_ref"))
-    refs = referees.filter(F.col("referee_type") == "match_referee").select(
-        F.col("referee_name").alias("_rn"), F.col("referee_id").alias("match_referee_id"))
-    out = (out.join(first_ref, F.col("stg_file_name") == F.col("_f"), "left")
-           .join(refs, F.col("_ref") == F.col("_rn"), "left").drop("_f", "_ref", "_rn"))
-    return out
-
-
-def keyed_delivery_fact(current: DataFrame, deliveries: DataFrame, detail: DataFrame, teams: DataFrame,
-                        players: DataFrame) -> DataFrame:
-    """The delivery fact with team and player keys.
-
-    The batter and non-striker belong to the batting team; the bowler to the
-    fielding team, the other of the match's two teams.
-    """
-    sides = detail.select(F.col("stg_file_name").alias("_f"), "first_team", "second_team")
-    d = deliveries.join(sides, F.col("stg_file_name") == F.col("_f"), "left").drop("_f")
-    d = d.withColumn("_fielding", F.when(F.col("team") == F.col("first_team"), F.col("second_team"))
-                     .otherwise(F.col("first_team"))).drop("first_team", "second_team")
-    t, cond = _team_key(teams, "team", "team_id")
-    d = d.join(t, cond, "left").drop("_team_id_name")
-    for role, team_col in (("batter", "team"), ("non_striker", "team"), ("bowler", "_fielding")):
-        p = players.select(F.col("team_name").alias(f"_{role}_t"), F.col("player_name").alias(f"_{role}_p"),
-                           F.col("player_id").alias(f"{role}_id"))
-        d = d.join(p, (F.col(team_col) == F.col(f"_{role}_t")) & (F.col(role) == F.col(f"_{role}_p")), "left") \
-            .drop(f"_{role}_t", f"_{role}_p")
-    return d.drop("_fielding")
-
-
 def _current(spark: SparkSession, base: str) -> DataFrame:
     return current_matches(match_raw(read_table(spark, base, "match_files")))
 

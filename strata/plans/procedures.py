@@ -34,7 +34,7 @@ def settings_violations(settings: DataFrame, owners: DataFrame, as_of: date) ->
     """Settings below or above their limits, with the owning employee and a check date.
 
     ``settings``: (vm_id, vm_setting, value); ``owners``: (emp_id, vm_id), whose
-    vm_id may be text, so keys are compared as text.
+    vm_id may be text, so keys are compared as text. Of several owners the least id counts.
     """
     bad = F.lit(False)
     for name, (low, high) in SETTING_LIMITS.items():
@@ -44,7 +44,7 @@ def settings_violations(settings: DataFrame, owners: DataFrame, as_of: date) ->
         if high is not None:
             bad = bad | (cond & (F.col("value") > high))
     flagged = settings.filter(bad)
-    own = owners.select(F.col("emp_id").alias("owner"), F.col("vm_id").cast("string").alias("_vm"))
+    own = owners.groupBy(F.col("vm_id").cast("string").alias("_vm")).agg(F.min("emp_id").alias("owner"))
     return (flagged.join(own, flagged["vm_id"].cast("string") == own["_vm"], "left")
             .select("vm_id", "vm_setting", "value", "owner", F.lit(as_of).cast("date").alias("checked_on")))
 

@@ -8,7 +8,6 @@ aggregates inside the same single pass.
 
 from __future__ import annotations
 
-import os
 from datetime import date, datetime, timedelta
 
 import pandas as pd
@@ -18,7 +17,8 @@ from pyspark.sql import types as T
 
 from strata.functions.columns import ntz, parse_json_strict
 from strata.operators.relational import dense_sequence
-from strata.session import existing_table, read_table
+from strata.operators.versions import VersionedTable
+from strata.session import read_table
 
 AS_OF = datetime(2026, 1, 1, 0, 0, 0)
 
@@ -77,36 +77,14 @@ def spike_alert_messages(alerts: DataFrame) -> DataFrame:
 class AlertStore:
     """Spike alerts kept as a Parquet table with an id, insert time and sent flag.
 
-    Each change writes a new version folder and then points ``current`` at it,
-    so a reader never sees a half-written table and a plan never overwrites
-    the files it reads.
+    Each change writes a new version, which counts once it is complete, so a stop in between loses no alert.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-        self.pointer = os.path.join(root, "current")
-
-    def _version_dir(self, n: int) -> str:
-        return os.path.join(self.root, f"v{n:06d}")
-
-    def _current(self) -> tuple[int, str | None]:
-        pointer = existing_table(self.spark, self.pointer, "text")
-        if pointer is None:
-            return 0, None
-        text = pointer.collect()
-        n = int(text[0][0]) if text else 0
-        return n, self._version_dir(n)
+        self.spark, self.table = spark, VersionedTable(spark, root)
 
     def read(self) -> DataFrame | None:
-        _, path = self._current()
-        return self.spark.read.parquet(path) if path else None
-
-    def _publish(self, df: DataFrame) -> None:
-        n, _ = self._current()
-        target = self._version_dir(n + 1)
-        df.write.mode("overwrite").parquet(target)
-        self.spark.createDataFrame([(str(n + 1),)], "v string").coalesce(1).write.mode("overwrite").text(
-            self.pointer)
+        return self.table.read()
 
     def append(self, spikes: DataFrame, inserted_at: datetime) -> None:
         current = self.read()
@@ -116,7 +94,7 @@ class AlertStore:
         new = dense_sequence(spikes, [F.col("warehouse_name").asc_nulls_last()], name="alert_id", start=start)
         new = new.select("alert_id", *spikes.columns, ntz(inserted_at).alias("inserted_at"),
                          F.lit(False).alias("alert_sent"))
-        self._publish(new if current is None else current.unionByName(new))
+        self.table.publish(new if current is None else current.unionByName(new))
 
     def mark_sent(self, alert_ids: DataFrame) -> None:
         """Flag the delivered alerts, matched by id (never by value)."""
@@ -124,7 +102,7 @@ class AlertStore:
         sent = alert_ids.select(F.col("alert_id").alias("_sent")).distinct()
         updated = (current.join(sent, current["alert_id"] == sent["_sent"], "left")
                    .withColumn("alert_sent", F.col("alert_sent") | F.col("_sent").isNotNull()).drop("_sent"))
-        self._publish(updated)
+        self.table.publish(updated)
 
 
 def send_spike_alerts(store: AlertStore, outbox: str) -> int:

@@ -54,10 +54,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base, f"{name}.parquet"))
 
 
-def existing_table(spark: SparkSession, path: str, kind: str = "parquet") -> DataFrame | None:
-    """The table at ``path``, or None if there is no such path; any other failure to read it is raised."""
+def existing_table(spark: SparkSession, path: str, kind: str = "parquet", schema: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None if there is no such path; any other failure to read it is raised.
+
+    With a ``schema``, a folder whose first write was stopped counts as a table without rows.
+    """
+    reader = spark.read.format(kind)
     try:
-        return spark.read.format(kind).load(path)
+        return (reader.schema(schema) if schema else reader).load(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -110,31 +110,8 @@ def test_raw_detail_and_facts(spark, folder):
         fact[name] = sides
     assert cricket.delivery_rows(cur).count() == balls
     assert cricket.match_deliveries(cur).count() == wide_rows
-    for r in cricket.match_fact(cur, cricket.match_detail(cur)).collect():
+    for r in cricket.match_fact(cur).collect():
         a = fact[r.stg_file_name][r.team_a]
         assert (r.bowls_played_by_team_a, r.total_score_by_team_a, r.wicket_lost_by_team_a, r.fours_by_team_a,
                 r.extra_bowls_played_by_team_a) == (a["bowls"], a["score"], a["wickets"], a["fours"],
                                                      a["extras_balls"])
-
-
-def test_keyed_facts(spark, sf001):
-    files = read_table(spark, sf001, "match_files")
-    cur = cricket.current_matches(cricket.match_raw(files))
-    detail = cricket.match_detail(cur)
-    teams = cricket.team_dim(detail)
-    players = cricket.player_dim(cricket.match_players(cur), teams)
-    fact = cricket.match_fact(cur)
-    keyed = cricket.keyed_match_fact(cur, fact, detail, cricket.date_dim(detail), teams, cricket.venue_dim(detail),
-                                     cricket.match_type_dim(detail), cricket.referee_dim(cur)).collect()
-    assert len(keyed) == fact.count()
-    for r in keyed:
-        assert r.date_id is not None and r.team_a_id > 0 and r.team_b_id > 0 and r.venue_id is not None
-        assert (r.winner_id == cricket.UNKNOWN_TEAM_ID) == (r.winner == "NA")
-        assert r.match_type_id is not None
-    deliveries = cricket.delivery_rows(cur)
-    kd = cricket.keyed_delivery_fact(cur, deliveries, detail, teams, players)
-    assert kd.count() == deliveries.count()
-    missing = kd.filter("batter_id IS NULL OR bowler_id IS NULL OR non_striker_id IS NULL").count()
-    checks = {r.check_name: r.failing_rows for r in cricket.star_checks(cur, detail, cricket.match_players(cur))
-              .collect()}
-    assert missing >= checks["delivery_player_fk"]

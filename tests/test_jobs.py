@@ -91,7 +91,7 @@ def test_masked_copies_per_role(spark, sf001, scratch):
 
 
 def test_cost_alert_and_provider_backfill(spark, sf001, scratch):
-    from strata.operators.changes import VersionedTable
+    from strata.operators.versions import VersionedTable
 
     metering = read_table(spark, sf001, "warehouse_metering")
     alerts = usage.daily_cost_alert(metering)

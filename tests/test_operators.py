@@ -5,6 +5,7 @@ Every row in this file is made up for the tests.
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -12,23 +13,25 @@ from pyspark.sql import functions as F
 
 from strata.functions.sql_functions import register_sql_functions, square_elements, summary_by_partition
 from strata.operators import changes
+from strata.operators.versions import Versions, VersionedTable
 from strata.plans import procedures
 from strata.session import RunContext
 
 
 def test_update_delete_defaults(spark):
-    df = spark.createDataFrame([(1, Decimal(1)), (2, Decimal(2)), (3, Decimal(3))], "k int, value decimal(38,0)")
-    up = changes.update_where(df, F.col("value") < 3, {"value": F.lit(4).cast("decimal(38,0)")})
-    assert sorted(r.value for r in up.collect()) == [3, 4, 4]
+    prices = {k: 17 * k % 40 for k in range(12)}
+    df = spark.createDataFrame([(k, Decimal(v)) for k, v in prices.items()], "k int, price decimal(38,0)")
+    up = changes.update_where(df, F.col("price") >= 25, {"price": F.col("price") - 25})
+    assert {r.k: int(r.price) for r in up.collect()} == {k: v - 25 if v >= 25 else v for k, v in prices.items()}
     counts = changes.change_counts(up).first()
-    assert (counts.rows_changed, counts.found, counts.not_found) == (2, True, False)
-    assert changes.delete_where(df, F.col("k") == 2).count() == 2
-    assert changes.delete_where(df, F.lit(None).cast("boolean")).count() == 3
+    assert (counts.rows_changed, counts.found, counts.not_found) == (sum(v >= 25 for v in prices.values()), True, False)
+    assert changes.delete_where(df, F.col("k") % 5 == 0).count() == 9
+    assert changes.delete_where(df, F.lit(None).cast("boolean")).count() == 12
     filled = changes.with_defaults(df, {"source": F.lit("csv"), "k": F.lit(0)})
-    assert [r.source for r in filled.collect()] == ["csv"] * 3 and {r.k for r in filled.collect()} == {1, 2, 3}
-    changed = changes.update_by_key(df, spark.createDataFrame([(2, None)], "k int, value decimal(38,0)"),
-                                    ["k"], ["value"])
-    assert {r.k: r.value for r in changed.collect()} == {1: 1, 2: None, 3: 3}
+    assert {(r.k, r.source) for r in filled.collect()} == {(k, "csv") for k in prices}
+    updates = spark.createDataFrame([(7, None), (99, Decimal(1))], "k int, price decimal(38,0)")
+    changed = changes.update_by_key(df, updates, ["k"], ["price"])
+    assert {r.k: r.price for r in changed.collect()} == prices | {7: None}
 
 
 def test_conform_list_and_ids(spark):
@@ -44,7 +47,7 @@ def test_conform_list_and_ids(spark):
 
 
 def test_versioned_table_and_scan(spark, scratch):
-    table = changes.VersionedTable(spark, scratch + "/seq")
+    table = VersionedTable(spark, scratch + "/seq")
     table.publish(spark.createDataFrame([(1, "a")], "id int, text_field string"))
     table.publish(spark.createDataFrame([(2, "b")], "id int, text_field string"), mode="append")
     table.publish(spark.createDataFrame([(9, "z")], "id int, text_field string"), mode="ignore")
@@ -53,6 +56,19 @@ def test_versioned_table_and_scan(spark, scratch):
     assert changes.scan_table(spark, "seq_view", {"v": 2}, "id = :v").count() == 1
 
 
+def test_a_stop_before_the_commit_keeps_the_current_version(spark, scratch):
+    table = VersionedTable(spark, scratch + "/stopped")
+    assert table.read() is None
+    os.makedirs(os.path.join(scratch.replace("file:", ""), "stopped", "_versions", "_temporary"))
+    assert table.read() is None  # the first commit was stopped while it was written
+    table.publish(spark.range(3))
+    half = Versions(spark, scratch + "/stopped").new_folder()
+    spark.range(9).write.parquet(half)
+    assert table.read().count() == 3
+    table.publish(spark.range(5))
+    assert table.read().count() == 5
+
+
 def test_sql_functions_and_arrays(spark):
     register_sql_functions(spark)
     row = spark.sql("SELECT square(3) s, cube(2) c, add_numbers(1, 2) a, guarded_divide(7, 2) g, "
@@ -95,21 +111,23 @@ def test_error_log_appends(spark, sf001, scratch):
     assert sorted(ids) == list(range(1, 2 * n + 1))
 
 
+def test_settings_outside_their_limits_have_one_owner(spark):
+    rows = [(k, ("s1", "s2", "other")[k % 3], 211 * k % 997 if k % 3 else k % 11) for k in range(40)]
+    owned = [(50 + k % 4, str(k)) for k in range(0, 40, 2)] + [(49, "6"), (77, "6"), (60, None)]  # 6 has three owners
+    found = procedures.settings_violations(
+        spark.createDataFrame(rows, "vm_id int, vm_setting string, value int"),
+        spark.createDataFrame(owned, "emp_id int, vm_id string"), date(2025, 1, 1))
+    least = {vm: min(emp for emp, other in owned if other == vm) for _, vm in owned if vm}
+    assert sorted((r.vm_id, r.vm_setting, r.value, r.owner) for r in found.collect()) == [
+        (k, name, value, least.get(str(k))) for k, name, value in rows
+        if name == "s1" and value < 5 or name == "s2" and value > 500]
+
+
 def test_procedures(spark):
-    settings = spark.createDataFrame(
-        [(1, "s1", 6), (2, "s2", 600), (3, "s1", 3), (4, "s2", 700), (5, "s1", 1), (6, "s2", 800), (7, "s2", 500)],
-        "vm_id int, vm_setting string, value int")
-    owners = spark.createDataFrame([(1003, "2"), (1002, "3"), (1003, "4"), (1001, "5"), (1003, "6")],
-                                   "emp_id int, vm_id string")
-    got = sorted((r.vm_id, r.vm_setting, r.value, r.owner)
-                 for r in procedures.settings_violations(settings, owners, date(2025, 1, 1)).collect())
-    assert got == [(2, "s2", 600, 1003), (3, "s1", 3, 1002), (4, "s2", 700, 1003), (5, "s1", 1, 1001),
-                   (6, "s2", 800, 1003)]
-    t1 = spark.createDataFrame([(i, Decimal(a)) for i, a in enumerate([500, 500, 500, 500, 500])],
-                               "order_id int, order_amount decimal(12,2)")
-    t2 = spark.createDataFrame([(i, Decimal(a)) for i, a in enumerate([414, 414, 414, 414, 414])],
-                               "order_id int, order_amount decimal(12,2)")
-    assert procedures.multi_table_total([t1, t2]).first()[0] == Decimal("4570.00")
+    amounts = [[Decimal(f"{k * 13 % 29}.{k:02}") for k in range(start, start + 9)] for start in (1, 20, 40)]
+    tables = [spark.createDataFrame([(k, a) for k, a in enumerate(part)] + [(99, None)],
+                                    "order_id int, order_amount decimal(12,2)") for part in amounts]
+    assert procedures.multi_table_total(tables).first()[0] == sum(map(sum, amounts))
     repairs = spark.createDataFrame([("A001", date(2024, 1, 1), "ABC12345"), ("A001", date(2024, 1, 1), "bad"),
                                      ("A002", date(2024, 2, 1), "XYZ00001")],
                                     "customer_code string, run_month date, car string")

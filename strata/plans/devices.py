@@ -18,6 +18,7 @@ from strata.functions.columns import ntz, parse_json_strict, parse_ymd, starts_j
 from strata.functions.json_cleaning import clean_json
 from strata.functions.masks import JSON_MASK
 from strata.operators.partitioning import by_key
+from strata.operators.summaries import value_summary
 from strata.session import read_table
 
 AS_OF = datetime(2026, 1, 1, 0, 0, 0)
@@ -142,17 +143,10 @@ def first_delivery(events: DataFrame) -> DataFrame:
 def metric_summary(events: DataFrame) -> DataFrame:
     """Per device and metric: n, mean, sample deviation, min, quartiles and max.
 
-    Quartiles are exact (linear interpolation at position p*(n-1)). Spark's
-    exact percentile keeps one counter per distinct value, merged map-side.
+    Quartiles are exact (linear interpolation at position p*(n-1)).
     """
     values = extract_metrics(first_delivery(events)).filter(F.col("metric_value").isNotNull())
-    v = F.col("metric_value")
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return values.groupBy("device_id", "metric_name").agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"), F.min(v).alias("min"),
-        q.alias("_q"), F.max(v).alias("max")).select(
-        "device_id", "metric_name", "n", "mean", "stddev", "min", F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max")
+    return value_summary(values, ["device_id", "metric_name"], "metric_value")
 
 
 def mask_payload_member(events: DataFrame, member: str = "device_id", mask: str = JSON_MASK) -> DataFrame:

@@ -22,7 +22,8 @@ from strata.functions.json_cleaning import without_null_members
 from strata.operators.partitioning import by_key
 from strata.operators.quality import rows_with_duplicate_key
 from strata.operators.relational import dense_sequence
-from strata.session import existing_table, read_table
+from strata.session import read_table
+from strata.sources.load_once import FileColumns, LoadOnce
 from strata.sources.staged_json import split_documents
 
 MISSING_PART = "missing_part"
@@ -61,37 +62,20 @@ def skipped_matches(files: DataFrame) -> DataFrame:
 
 
 class MatchRawLoad:
-    """Land staged match files in ``<root>/raw`` once each; skipped documents go to ``<root>/skipped``.
-
-    Files already processed (same name and content hash, loaded or skipped)
-    are left out, so a rerun over the same files adds nothing. ``run`` returns the number
-    of rows this load added.
-    """
+    """Land staged match files in the raw table below ``root``, each (file name, content) once; see ``LoadOnce``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.raw_path = f"{root.rstrip('/')}/raw"
-        self.skipped_path = f"{root.rstrip('/')}/skipped"
-
-    def run(self, files: DataFrame) -> int:
-        existing = existing_table(self.spark, self.raw_path)
-        before = 0 if existing is None else existing.count()
-        keyed = files.withColumn("_md5", F.md5("content"))
-        seen = []
-        if existing is not None:
-            seen.append(existing.select(F.col("stg_file_name").alias("file_name"),
-                                        F.col("stg_file_hashkey").alias("_md5")))
-        skipped = existing_table(self.spark, self.skipped_path)
-        if skipped is not None:
-            seen.append(skipped.select("file_name", F.col("file_md5").alias("_md5")))
-        # A file counts as processed whether its documents were loaded or skipped.
-        for done in seen:
-            keyed = keyed.join(done.distinct(), ["file_name", "_md5"], "left_anti")
-        new_files = keyed.drop("_md5")
-        # Documents first: after a stop in between, no file counts as processed whose documents are missing.
-        match_raw(new_files).write.mode("append").parquet(self.raw_path)
-        skipped_matches(new_files).write.mode("append").parquet(self.skipped_path)
-        return self.spark.read.parquet(self.raw_path).count() - before
+        self.loads = LoadOnce(spark, root, FileColumns("stg_file_name", "stg_file_hashkey", "stg_modified_ts"))
+
+    def run(self, files: DataFrame, load: str | None = None) -> int:
+        """The number of rows added; ``load`` names the load, which then is done once."""
+        return self.loads.run(files, lambda new, _: match_raw(new), skipped_matches, load)
+
+    def table(self) -> DataFrame | None:
+        return self.loads.table()
+
+    def skipped(self) -> DataFrame | None:
+        return self.loads.rejects()
 
 
 def current_matches(raw: DataFrame) -> DataFrame:

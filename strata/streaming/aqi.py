@@ -8,8 +8,7 @@ stored documents of those hours -- the newest file wins the hour -- and the
 clean and wide tables are rewritten for the affected days only (dynamic
 partition overwrite). A late or corrected file therefore replaces its whole
 hour, and the result does not depend on batch boundaries. The winner choice
-reads a small document index, not the raw JSON; only winning documents are
-fetched and flattened.
+reads narrow columns, not the raw JSON; only winning documents are flattened.
 """
 
 from __future__ import annotations
@@ -22,52 +21,26 @@ from pyspark.sql import functions as F
 
 from strata.plans import air_quality as aq
 from strata.session import new_job_folder
-from strata.streaming.common import (BATCH_COLUMN, batch_path, file_stream, read_batches, run_until_caught_up,
-                                     table_glob, write_batch)
+from strata.streaming.common import file_stream, run_until_caught_up, table_glob
 
 FILE_SCHEMA = "file_name string, last_modified timestamp_ntz, content string"
 DAY = "day"
 
 
-class AqiRawStream:
-    """Append staged air-quality files to ``<root>/raw`` exactly once each."""
+class AqiRawStream(aq.RawAqiLoad):
+    """The load-once air-quality table fed by a stream; every micro-batch is one load, named by its number."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-        self.raw = os.path.join(root, "raw")
-        self.index = os.path.join(root, "raw_index")
-        self.quarantine = os.path.join(root, "quarantine")
-        self.checkpoint = os.path.join(root, "_checkpoint")
-
-    def load_batch(self, files: DataFrame, batch_id: int) -> DataFrame:
-        """Land one batch; returns the index rows (one per new document) of this batch."""
-        earlier = read_batches(self.spark, self.raw, before=batch_id)
-        keyed = files.withColumn("_md5", F.md5("content"))
-        first_id = 1
-        if earlier is not None:
-            seen = earlier.select(F.col("_stg_file_name").alias("file_name"),
-                                  F.col("_stg_file_md5").alias("_md5")).distinct()
-            keyed = keyed.join(seen, ["file_name", "_md5"], "left_anti")
-            first_id = (earlier.agg(F.max("id")).first()[0] or 0) + 1
-        new_files = keyed.drop("_md5")
-        write_batch(aq.rejected_documents(new_files), self.quarantine, batch_id)
-        write_batch(aq.raw_documents(new_files, datetime.now(), first_id), self.raw, batch_id)
-        rows = self.spark.read.parquet(batch_path(self.raw, batch_id))
-        index = rows.select("index_record_ts", "_stg_file_name", "_stg_file_row_number", "_stg_file_load_ts",
-                            "_stg_file_md5", F.lit(batch_id).alias("_raw_batch"))
-        write_batch(index, self.index, batch_id)
-        return self.spark.read.parquet(batch_path(self.index, batch_id))
+        super().__init__(spark, root)
+        self.spark, self.checkpoint = spark, os.path.join(root, "_checkpoint")
 
     def handle(self, files: DataFrame, batch_id: int) -> None:
-        self.load_batch(files, batch_id)
+        super().run(files, datetime.now(), load=f"batch-{batch_id}")
 
     def run(self, source: str, max_files: int | None = None, base_path: str | None = None) -> None:
         stream = file_stream(self.spark, source, _file_schema(self.spark), max_files, base_path)
         run_until_caught_up(stream, self.handle, self.checkpoint)
 
-    def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.raw).drop(BATCH_COLUMN)
-
 
 def _file_schema(spark: SparkSession):
     return spark.createDataFrame([], FILE_SCHEMA).schema
@@ -82,18 +55,19 @@ class AqiWideStream(AqiRawStream):
         self.wide = os.path.join(root, "wide")
 
     def handle(self, files: DataFrame, batch_id: int) -> None:
-        new_index = self.load_batch(files, batch_id)
-        days = new_index.select(F.to_date("index_record_ts").alias(DAY)).distinct()
-        index = self.spark.read.parquet(self.index).filter(F.col(BATCH_COLUMN) <= batch_id)
-        touched = index.withColumn(DAY, F.to_date("index_record_ts")).join(days, DAY, "left_semi")
-        winners = aq.newest_per_hour(touched)
-        # Winning documents live in a few raw batch folders; read only those.
-        raw_batches = [r[0] for r in winners.select("_raw_batch").distinct().collect()]
-        if not raw_batches:
+        super().handle(files, batch_id)
+        raw = self.table().withColumn(DAY, F.to_date("index_record_ts"))
+        # Days of this batch's files, also of those seen before: an earlier copy can change which file wins an hour.
+        arrived = files.select(F.col("file_name").alias("_stg_file_name"), F.md5("content").alias("_stg_file_md5")).distinct()
+        days = raw.join(arrived, ["_stg_file_name", "_stg_file_md5"], "left_semi").select(DAY).distinct()
+        first, last = days.agg(F.min(DAY), F.max(DAY)).first()
+        if first is None:
             return
-        raw = self.spark.read.parquet(self.raw).filter(F.col(BATCH_COLUMN).isin(raw_batches))
-        docs = raw.join(winners.select("_stg_file_name", "_stg_file_md5", "_stg_file_row_number"),
-                        ["_stg_file_name", "_stg_file_md5", "_stg_file_row_number"], "left_semi")
+        touched = raw.where(F.col("index_record_ts").between(F.lit(first), F.date_add(F.lit(last), 1))).join(
+            days, DAY, "left_semi").drop(DAY)
+        key = ["_stg_file_name", "_stg_file_md5", "_stg_file_row_number"]
+        winners = aq.newest_per_hour(touched.select("index_record_ts", "_stg_file_load_ts", *key))
+        docs = touched.join(winners.select(*key), key, "left_semi")
         clean = aq.clean_records(aq.flatten_records(docs)).withColumn(DAY, F.to_date("index_record_ts"))
         (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY)
          .parquet(self.clean))

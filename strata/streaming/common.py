@@ -1,10 +1,11 @@
 """Shared pieces of the streaming jobs: file sources, batch folders and runs.
 
-Every streaming job here is a ``foreachBatch`` sink whose writes are keyed by
-the micro-batch id: a batch writes ``<table>/batch_id=<n>`` in overwrite mode,
-so when a restart re-runs the last unfinished batch it replaces that batch's
-output instead of adding to it. Together with the checkpoint this gives each
-input row exactly one effect across stops and restarts.
+Every streaming job here is a ``foreachBatch`` sink keyed by the micro-batch
+id. Raw tables take a batch as one load of that name. Other tables write
+``<table>/batch_id=<n>`` in overwrite mode, so when a restart re-runs the last
+unfinished batch it replaces that batch's output instead of adding to it.
+Together with the checkpoint this gives each input row exactly one effect
+across stops and restarts.
 """
 
 from __future__ import annotations
@@ -13,11 +14,8 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.session import existing_table
-
 BATCH_COLUMN = "batch_id"
 
 
@@ -49,14 +47,6 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(table, batch_id))
 
 
-def read_batches(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """Rows of all batches written so far (optionally only those before ``before``)."""
-    df = existing_table(spark, table)
-    if df is not None and before is not None:
-        df = df.filter(F.col(BATCH_COLUMN) < before)
-    return df
-
-
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now, in as many batches as the source allows, then stop."""
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)

@@ -1,51 +1,33 @@
-"""Streaming match ingestion: staged match files into the raw table, each file once.
-
-Every micro-batch is split into documents with the raw load's acceptance
-rules; files already in the raw table (same name and MD5) are skipped, and
-skipped documents are recorded with their reason.
-"""
+"""Streaming match ingestion: staged match files into the raw table, each file once."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.plans import cricket
 from strata.session import new_job_folder
-from strata.streaming.common import (BATCH_COLUMN, file_stream, read_batches, run_until_caught_up, table_glob,
-                                     write_batch)
+from strata.streaming.common import file_stream, run_until_caught_up, table_glob
 
 FILE_SCHEMA = "file_name string, last_modified timestamp_ntz, content string"
 
 
-class MatchRawStream:
+class MatchRawStream(cricket.MatchRawLoad):
+    """The load-once match table fed by a stream; every micro-batch is one load, named by its number."""
+
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-        self.raw = os.path.join(root, "raw")
-        self.skipped = os.path.join(root, "skipped")
-        self.checkpoint = os.path.join(root, "_checkpoint")
+        super().__init__(spark, root)
+        self.spark, self.checkpoint = spark, os.path.join(root, "_checkpoint")
 
     def handle(self, files: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(self.spark, self.raw, before=batch_id)
-        keyed = files.withColumn("_md5", F.md5("content"))
-        if earlier is not None:
-            seen = earlier.select(F.col("stg_file_name").alias("file_name"),
-                                  F.col("stg_file_hashkey").alias("_md5")).distinct()
-            keyed = keyed.join(seen, ["file_name", "_md5"], "left_anti")
-        new_files = keyed.drop("_md5")
-        write_batch(cricket.skipped_matches(new_files), self.skipped, batch_id)
-        write_batch(cricket.match_raw(new_files), self.raw, batch_id)
+        super().run(files, f"batch-{batch_id}")
 
     def run(self, source: str, max_files: int | None = None, base_path: str | None = None) -> None:
         schema = self.spark.createDataFrame([], FILE_SCHEMA).schema
         run_until_caught_up(file_stream(self.spark, source, schema, max_files, base_path), self.handle,
                             self.checkpoint)
 
-    def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.raw).drop(BATCH_COLUMN)
-
 
 def match_raw_stream_at(spark: SparkSession, base: str) -> DataFrame:
     """Run the match stream over the staged-file table until caught up; return the raw table."""

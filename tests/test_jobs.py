@@ -17,14 +17,14 @@ def test_raw_load_once_and_abort(spark, sf001, scratch):
     job = air_quality.RawAqiLoad(spark, os.path.join(scratch, "aqi"))
     first = job.run(files)
     assert first == air_quality.raw_documents(files).count()
-    assert job.run(files) == first
-    ids = spark.read.parquet(job.raw_path).select("id")
+    assert job.run(files) == 0
+    ids = job.table().select("id")
     assert ids.distinct().count() == first
     bad = spark.createDataFrame([("x.json", datetime(2025, 1, 1), "{broken")],
                                 "file_name string, last_modified timestamp_ntz, content string")
     with pytest.raises(ValueError):
         job.run(bad, on_error="ABORT_STATEMENT")
-    assert spark.read.parquet(job.raw_path).count() == first
+    assert job.table().count() == first
 
 
 def test_staff_merge_is_idempotent_and_order_free(spark, sf001):
@@ -112,5 +112,4 @@ def test_match_raw_load_once(spark, sf001, scratch):
     added = job.run(files)
     assert added == cricket.match_raw(files).count()
     assert job.run(files) == 0
-    skipped = spark.read.parquet(job.skipped_path)
-    assert skipped.count() == cricket.skipped_matches(files).count()
+    assert job.skipped().count() == cricket.skipped_matches(files).count()

@@ -40,23 +40,23 @@ def _numeric(value: Column) -> Column:
             .when((kind == "STRING") & as_text.rlike(NUMBER_TEXT), as_text.try_cast("double")))
 
 
-def extract_metrics(events: DataFrame, run_id: int = 1) -> DataFrame:
-    """One row per element of a valid payload's non-empty ``metrics`` array."""
+def extract_metrics(events: DataFrame, run_id: int = 1, *more: str) -> DataFrame:
+    """One row per element of a valid payload's non-empty ``metrics`` array; ``more`` names event columns to keep."""
     # A parsed payload whose first character is '{' is a JSON object.
     parsed = (events.filter(starts_json_object(F.col("event_data")))
-              .select(parse_json_strict(F.col("event_data")).alias("_v"))
+              .select(parse_json_strict(F.col("event_data")).alias("_v"), *more)
               .filter(F.col("_v").isNotNull()))
     metric = F.explode(F.try_variant_get("_v", "$.metrics", "array<variant>")).alias("_m")
     rows = parsed.select(
         F.try_variant_get("_v", "$.device_id", "string").alias("device_id"),
-        F.try_variant_get("_v", "$.timestamp", "string").alias("_ts"), metric)
+        F.try_variant_get("_v", "$.timestamp", "string").alias("_ts"), *more, metric)
     value = F.try_variant_get("_m", "$.value", "variant")
     return rows.select(
         F.lit(run_id).cast("int").alias("run_id"), "device_id",
         F.try_variant_get("_m", "$.name", "string").alias("metric_name"),
         _numeric(value).alias("metric_value"),
         F.lit(EVENT_COUNTS).alias("event_counts"),
-        parse_ymd(F.substring("_ts", 1, 10)).alias("processing_date"))
+        parse_ymd(F.substring("_ts", 1, 10)).alias("processing_date"), *more)
 
 
 def recent_events(events: DataFrame, as_of: datetime = AS_OF, days: int = 2) -> DataFrame:
@@ -67,12 +67,17 @@ def device_metrics(events: DataFrame, run_id: int = 1, as_of: datetime = AS_OF,
     return extract_metrics(recent_events(events, as_of, days), run_id)
 
 
-def device_alerts(metrics: DataFrame) -> DataFrame:
-    """Alert rows for values strictly above their metric's limit (names case-sensitive)."""
+def over_limit(metrics: DataFrame) -> DataFrame:
+    """Readings strictly above their metric's limit (names case-sensitive)."""
     over = F.lit(False)
     for name, limit in ALERT_LIMITS.items():
         over = over | ((F.col("metric_name") == name) & (F.col("metric_value") > F.lit(limit)))
-    return metrics.filter(over).select(
+    return metrics.filter(over)
+
+
+def device_alerts(metrics: DataFrame) -> DataFrame:
+    """Alert rows for values over their limit."""
+    return over_limit(metrics).select(
         "run_id", F.lit("ALERT").alias("status"), F.lit("High metric value detected.").alias("message"),
         "device_id", F.col("metric_name").alias("metric"), F.col("metric_value").alias("value"))
 

@@ -1,8 +1,11 @@
-"""Removing repeated blocks of lines, however short and wherever they stand.
-
-Every two neighbouring lines are a chunk, so chunks overlap, and a block of two lines or more that recurs consists of
-whole chunks in any surroundings. A rolling hash over the hashes of the lines finds chunks that may recur. Those that
-do, compared byte for byte, keep their first place only.
+"""Removing repeated blocks of lines, wherever they stand.
+
+Texts are cut into chunks at borders that the content chooses: a line's hash decides whether the text is cut before
+and behind it, whatever stands around it, so a block that moves keeps its borders. As in chunking by bytes, longer lines
+are likelier to be chosen, and those of ``SURE_BORDER`` characters always are. Neighbouring pieces are joined to
+overlapping chunks of at least ``LEAST_LINES`` lines and ``LEAST_TEXT`` characters: a short block still makes a whole
+chunk, while closing brackets and other trivial lines don't. A rolling hash over the hashes of the lines finds chunks
+that may recur. Those that do, compared byte for byte, keep their first place only.
 """
 
 from __future__ import annotations
@@ -16,23 +19,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.texts import (
-    KeyFilter, doc_batches, id_and_text, later_places, ngram_hashes, signed, small_batches, stage, table_at,
+    KeyFilter, doc_batches, id_and_text, later_places, range_hashes, signed, small_batches, stage, table_at,
     without_ranges,
 )
 
-CHUNK_LINES = 2
+LEAST_LINES = 2
+LEAST_TEXT = 40
+SURE_BORDER = 20
+
+
+def chunk_borders(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Places between lines where chunks may begin and end: both sides of every line that its hash chooses."""
+    chosen = np.flatnonzero((hashes >> np.uint64(32)) % np.uint64(SURE_BORDER) < sizes.astype(np.uint64))
+    return np.unique(np.concatenate([[0], chosen, chosen + 1, [len(hashes)]]))
 
 
 def line_chunks(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first line and end of every chunk: two lines with text and the blank lines between them.
+    """Hash, first line and end of every chunk: the shortest one that begins, and that ends, at each border.
 
     Blank lines don't count, or a single line would recur as a chunk with the blank line next to it.
     """
     filled = np.array([k for k, line in enumerate(lines) if line.strip()], np.int64)
     hashes = np.fromiter((xxhash.xxh64_intdigest(lines[k].encode("utf-8", "surrogatepass")) for k in filled),
                          np.uint64, len(filled))
-    chunks = ngram_hashes(hashes, CHUNK_LINES)
-    return chunks, filled[:len(chunks)], filled[CHUNK_LINES - 1:] + 1
+    sizes = np.fromiter((len(lines[k].strip()) for k in filled), np.int64, len(filled))
+    borders, before = chunk_borders(hashes, sizes), np.concatenate([[0], np.cumsum(sizes)])
+    held = before[borders]
+    behind = borders.searchsorted(np.maximum(borders + LEAST_LINES, before.searchsorted(held + LEAST_TEXT)))
+    ahead = borders.searchsorted(
+        np.minimum(borders - LEAST_LINES, before.searchsorted(held - LEAST_TEXT, "right") - 1), "right") - 1
+    begun, ended = behind < len(borders), ahead >= 0
+    chunks = np.unique(np.concatenate([np.stack([borders[begun], borders[behind[begun]]], 1),
+                                       np.stack([borders[ahead[ended]], borders[ended]], 1)]), axis=0)
+    starts, ends = chunks[:, 0], chunks[:, 1]
+    return range_hashes(hashes, starts, ends), filled[starts], filled[ends - 1] + 1
 
 
 def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -78,8 +98,9 @@ def cut_lines(text: str, ranges: list[tuple[int, int]]) -> str:
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document with its text less repeated chunks: ``doc_id``, ``removed`` (lines) and ``text``.
 
-    Null counts as empty. Single lines that recur, also between blank lines, stay as they are. Rows with the same id
-    are one document, so they aren't repeats of each other.
+    Null counts as empty. Single lines that recur, also between blank lines, stay as they are, and so do blocks of
+    under 40 characters. Of a repeated block that begins or ends with lines of under 20 characters, some of these can
+    stay. Rows with the same id are one document, so they aren't repeats of each other.
     """
     return without_ranges(docs, repeated_chunks(docs, id_col, text_col), cut_lines, id_col, text_col)
 

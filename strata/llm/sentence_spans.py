@@ -1,15 +1,16 @@
-"""Removing repeated passages: runs of sentences, or of parts of them, that stand elsewhere already.
+"""Removing repeated passages: sentences that stand elsewhere already, several in a row.
 
-Texts are cut behind every sentence and behind words that their hash picks, so a passage falls into the same parts
-wherever it stands, also if it begins or ends within a sentence. Runs of parts with ``LEAST_WORDS`` words or more are
-hashed and counted over all documents. A passage keeps its first place (smallest document id, then position); words
-covered by any later occurrence go.
+Every run of ``SENTENCES`` consecutive sentences is hashed and counted over all documents. A passage keeps its first
+place (smallest document id, then position); sentences covered by any later occurrence go.
+
+A quoted passage may begin and end within a sentence and hold fewer whole ones. So runs of ``LEAST_WORDS`` words are
+hashed as well. They begin at words that their hash picks, which are the same wherever the passage stands.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,91 +18,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.texts import (
-    HASH_BASE, KeyFilter, WordHashes, doc_batches, held_by_worker, id_and_text, later_places, signed, stage, table_at,
-    without_ranges,
+    KeyFilter, WordHashes, doc_batches, held_by_worker, id_and_text, later_places, range_hashes, signed, small_batches,
+    stage, table_at, without_ranges,
 )
 
-LEAST_WORDS = 16
-WINDOW = 9
-INVERSE_BASE = np.uint64(pow(int(HASH_BASE), -1, 1 << 64))
+SENTENCES = 3
+LEAST_WORDS = 32
+WINDOW = 12
 SENTENCE_END = tuple(".!?…。！？")
 CLOSING = "\"'”’»)]"
 WORD = re.compile(r"\S+")
+RUNS = "run long, doc_id long, start long, end long"
 
 
-def part_ends(words: np.ndarray) -> np.ndarray:
-    """Word positions after each part.
+def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) of every ``width`` values in a row, by doubling."""
+    held = 1
+    while held < width:
+        step = min(held, width - held)
+        values, held = pick(values[:-step], values[step:]), held + step
+    return values
 
-    Parts end with a sentence, and behind the word with the least hash of any ``WINDOW`` words in a row (all of them
-    if equal). So no part is longer than ``WINDOW`` words, and a passage of 50 words always holds a run whose borders
-    don't depend on the words around the passage.
-    """
-    ends, windows = words & np.uint64(1) == 1, len(words) - WINDOW + 1
-    if windows > 0:
-        least, picked = words[:windows].copy(), np.zeros_like(words)
-        for k in range(1, WINDOW):
-            np.minimum(least, words[k:k + windows], out=least)
-        for k in range(WINDOW):
-            np.maximum(picked[k:k + windows], least, out=picked[k:k + windows])
-        ends |= picked == words
-    ends[-1:] = True
-    return np.flatnonzero(ends) + 1
-
-
-def sentence_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first word and end of the shortest runs of parts with ``LEAST_WORDS`` words or more.
-
-    One begins at every border, and one ends with every sentence, so that a passage of whole sentences goes whole.
+
+def picked_words(words: np.ndarray) -> np.ndarray:
+    """Positions of words that have the least hash of some ``WINDOW`` words in a row (all of them if equal).
+
+    Any ``WINDOW`` words hold one, and a passage of ``WINDOW + LEAST_WORDS - 1`` words always holds a whole run.
     """
+    if len(words) < WINDOW:
+        return np.empty(0, np.int64)
+    edge = np.zeros(WINDOW - 1, np.uint64)
+    least = np.concatenate([edge, sliding(words, WINDOW, np.minimum), edge])
+    return np.flatnonzero(sliding(least, WINDOW, np.maximum) == words)
+
+
+def passage_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first word and end of every run of sentences, and of the runs of words that begin at picked words."""
     words = held_by_worker("sentence words", lambda: WordHashes(
         mark=lambda word: word.rstrip(CLOSING).endswith(SENTENCE_END))).of(text.split())
     count = len(words)
-    if count < LEAST_WORDS:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    borders = np.concatenate([[0], part_ends(words)])
-    behind = borders.searchsorted(borders + LEAST_WORDS)
-    behind = behind[behind < len(borders)]
-    last = np.append(np.flatnonzero(words[:-1] & np.uint64(1)) + 1, count)
-    last = last[last >= LEAST_WORDS]
-    before = borders.searchsorted(last - LEAST_WORDS, "right") - 1
-    more = borders[behind[before]] != last
-    starts = np.concatenate([borders[:len(behind)], borders[before[more]]])
-    ends = np.concatenate([borders[behind], last[more]])
-    sums = np.zeros(count + 1, np.uint64)
-    np.cumsum(words * np.multiply.accumulate(np.full(count, HASH_BASE)), out=sums[1:])
-    shifts = np.multiply.accumulate(np.full(count + 1, INVERSE_BASE))
-    hashes = (sums[ends] - sums[starts]) * shifts[starts]
-    return hashes ^ (hashes >> np.uint64(29)), starts, ends
-
-
-def _run_rows(known: Callable[[], KeyFilter] | None) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["run", "doc_id", "start", "end"]
-        for batch in batches:
-            rows = []
-            for doc_id, text in doc_batches([batch]):
-                runs, starts, ends = sentence_runs(text)
-                if known:
-                    seen = known().has(runs)
-                    runs, starts, ends = runs[seen], starts[seen], ends[seen]
-                rows.append((signed(runs), np.full(len(runs), doc_id), starts, ends))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*rows, strict=True)] if rows else
-                [pa.array([], pa.int64())] * 4, names)
-    return run
+    borders = np.concatenate([[0], np.flatnonzero(words[:-1] & np.uint64(1)) + 1, [count]])
+    picked = picked_words(words)
+    picked = picked[picked + LEAST_WORDS <= count]
+    starts = np.concatenate([borders[:-SENTENCES], picked])
+    ends = np.concatenate([borders[SENTENCES:], picked + LEAST_WORDS])
+    return range_hashes(words, starts, ends), starts, ends
+
+
+def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        rows = [(signed(runs), np.full(len(runs), doc_id), starts, ends) for doc_id, (runs, starts, ends) in (
+            (doc_id, passage_runs(text)) for doc_id, text in doc_batches([batch]))]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*rows, strict=True)],
+                                             ["run", "doc_id", "start", "end"])
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``start``, ``end`` (word positions) of every occurrence of a run but its first.
 
-    Runs are counted by hash alone first. The texts are then read again, and only the rows of runs that may recur,
-    found with a bit table of fixed size, are joined with the exact first places.
+    Runs are stored once and counted by hash alone. Only the rows of runs that may recur, found with a bit table of
+    fixed size, are then joined with the exact first places.
     """
-    texts, schema = id_and_text(docs, id_col, text_col), "run long, doc_id long, start long, end long"
-    counted = texts.mapInArrow(_run_rows(None), schema).groupBy("run").count().where(F.col("count") > 1)
+    runs = stage(id_and_text(docs, id_col, text_col).mapInArrow(_run_rows, RUNS), "runs")
+    counted = runs.groupBy("run").count().where(F.col("count") > 1)
     sent = docs.sparkSession.sparkContext.broadcast(KeyFilter.build(counted, "run"))
-    rows = stage(texts.mapInArrow(_run_rows(lambda: sent.value), schema), "runs")
-    return later_places(rows, "run")
+
+    def may_recur(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(sent.value.has(batch.column(0).to_numpy().view(np.uint64))))
+
+    return later_places(stage(runs.mapInArrow(may_recur, RUNS), "repeated-runs"), "run")
 
 
 def cut_words(text: str, ranges: list[tuple[int, int]]) -> str:
@@ -117,8 +104,9 @@ def cut_words(text: str, ranges: list[tuple[int, int]]) -> str:
 def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document with its text less repeated passages: ``doc_id``, ``removed`` (words) and ``text``.
 
-    Null and empty texts, and texts of fewer than 16 words, stay as they are (null as empty). Of a passage that begins
-    or ends within a sentence, a few words at that end can stay.
+    Null and empty texts, and texts of fewer than three sentences and 32 words, stay as they are (null as empty). A
+    repeated sentence of under 32 words stays too, unless its neighbours recur with it. Of a passage that begins or
+    ends within a sentence, up to 11 words at that end can stay.
     Rows with the same id are one document, so they aren't repeats of each other. Passages that recur within one
     document go too, but for the first.
     """

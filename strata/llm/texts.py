@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from strata.session import new_job_folder
 
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE_BASE = np.uint64(pow(int(HASH_BASE), -1, 1 << 64))
 LONGEST_KEPT_WORD = 64
+FREQUENT_SHARE = 1000
 
 
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -93,6 +95,16 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return out ^ (out >> np.uint64(29))
 
 
+def range_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Karp-Rabin hash of the items from each start up to its end, modulo 2**64, in any position and of any length."""
+    count = len(hashes)
+    sums = np.zeros(count + 1, np.uint64)
+    np.cumsum(hashes * np.multiply.accumulate(np.full(count, HASH_BASE)), out=sums[1:])
+    shifts = np.multiply.accumulate(np.full(count + 1, INVERSE_BASE))
+    found = (sums[ends] - sums[starts]) * shifts[starts]
+    return found ^ (found >> np.uint64(29))
+
+
 class KeyFilter:
     """A bit table over 64-bit keys: never misses a key it was built from, rarely passes another.
 
@@ -129,10 +141,19 @@ def signed(values: np.ndarray) -> np.ndarray:
 
 
 def later_places(places: DataFrame, key: str) -> DataFrame:
-    """``doc_id``, ``start``, ``end`` of every place of a key but its first, less what overlaps the first."""
-    first = places.groupBy(key).agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count("*").alias("places"))
+    """``doc_id``, ``start``, ``end`` of every place of a key but its first, less what overlaps the first.
+
+    ``places`` is a stored table. A key that holds over a ``FREQUENT_SHARE``-th of all places would fill one task of
+    the join. There are fewer than ``FREQUENT_SHARE`` such keys, whatever the table holds, so they are broadcast.
+    """
+    firsts = stage(places.groupBy(key).agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count("*").alias(
+        "places")).where("places > 1"), "first-places")
+    frequent = F.col("places") * FREQUENT_SHARE > places.count()
+    often = F.broadcast(firsts.where(frequent))
+    found = places.join(often, key).unionByName(
+        places.join(often, key, "left_anti").join(firsts.where(~frequent), key))
     own = F.col("doc_id") == F.col("first.doc_id")
-    return places.join(first.where("places > 1"), key).where(~own | (F.col("start") != F.col("first.start"))).select(
+    return found.where(~own | (F.col("start") != F.col("first.start"))).select(
         "doc_id", F.when(own, F.greatest("start", "first.end")).otherwise(F.col("start")).alias("start"), "end")
 
 

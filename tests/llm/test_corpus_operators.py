@@ -16,7 +16,7 @@ from strata.llm import (
     byte_bpe, components, decontamination, exact_dedup, line_chunks, sentence_spans, simhash, token_files, toxicity,
     url_templates, warc,
 )
-from strata.llm.texts import KeyFilter, table_at
+from strata.llm.texts import KeyFilter, later_places, table_at
 from strata.llm.tokenizer_files import vocabulary_text
 from tests.oracle import assert_same, duckdb_over
 
@@ -225,6 +225,27 @@ def test_templates_learn_from_labels(spark):
     assert blocked == {"/spam/*", "/ads/*"} and {r["template"] for r in found} == blocked | {"/news/*", "/other/*"}
 
 
+def test_templates_without_labels_follow_other_hosts(spark):
+    urls = [(f"http://h{host}.org/{part}/{i}", part == "news" if host else None)
+            for host in range(3) for part in ("spam", "news") for i in range(30)]
+    pages = spark.createDataFrame([(i, u, g) for i, (u, g) in enumerate(urls)], "page_id long, url string, known boolean")
+    found = url_templates.judge_urls(pages, rules=[], good=pages["known"]).where("host = 'h0.org'").collect()
+    assert {(r["template"], r["verdict"]) for r in found} == {("/spam/*", "block"), ("/news/*", "allow")}
+
+
+def test_templates_are_as_deep_as_paths_and_keep_what_stands_out(spark):
+    deep = [(f"http://d.org/a/b/c/d/{part}/{i}/", part == "good") for part in ("bad", "good") for i in range(20)]
+    wide = [(f"http://w.org/{i}", True) for i in range(3000)] + [(f"http://w.org/bad/{i}", False) for i in range(50)]
+    alone = [("http://l.org/x/" + "y/" * 1000 + "z", None), ("http://l.org/x/", None), ("http://l.org/x", None)]
+    urls = [*deep, *wide, *alone, alone[0]]
+    pages = spark.createDataFrame([(i, u, g, 1) for i, (u, g) in enumerate(urls)], "page_id long, url string, known boolean, host int")
+    rows = url_templates.judge_urls(pages, rules=[], good=pages["known"]).collect()
+    assert len(rows) == len(urls)
+    found = {(r["template"], r["verdict"]) for r in rows}
+    assert found == {("/a/b/c/d/bad/*", "block"), ("/a/b/c/d/good/*", "allow"), ("/*", "allow"), ("/bad/*", "block"),
+                     ("/x", "allow"), ("/x/y" + "/*" * 1000, "allow")}
+
+
 # Toxicity
 
 
@@ -329,10 +350,78 @@ def test_short_blocks_of_lines_go_in_any_surroundings(spark):
 
 
 def test_single_lines_stay_and_first_places_stay_whole(spark):
-    rows = [(0, "a\n\nTitle\n\nb"), (1, "c\n\nTitle\n\nd"), (2, "x\nx\nx\nx"), (3, "e\n\nf\ng"), (4, "h\ne\n\nf\n")]
+    a, b, c, d, e, f, g, h, x, title = (letter * 30 for letter in "abcdefghxt")
+    rows = [(0, f"{a}\n\n{title}\n\n{b}"), (1, f"{c}\n\n{title}\n\n{d}"), (2, f"{x}\n{x}\n{x}\n{x}"),
+            (3, f"{e}\n\n{f}\n{g}"), (4, f"{h}\n{e}\n\n{f}\n")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(docs).collect()}
-    assert found == dict(rows) | {2: "x\nx", 4: "h\n"}
+    assert found == dict(rows) | {2: f"{x}\n{x}", 4: f"{h}\n"}
+
+
+def test_code_keeps_its_closing_braces_and_tables_their_short_rows(spark):
+    code = [f"int {name}(int n) {{\n  if (n > {k}) {{\n    n = {name}(n - {k});\n  }}\n}}" for k, name in enumerate(("fib", "gcd", "pow"))]
+    rows = list(enumerate([*code, "0,0\n0,0\n0,0"]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(docs).collect()} == dict(rows)
+
+
+def without_later_places(texts: list[list[str]], runs) -> list[list[str]]:
+    """Units of each text that no run covers which stands earlier; ``runs`` lists (start, end) of a text."""
+    first, left = {}, []
+    for k, units in enumerate(texts):
+        gone = set()
+        for start, end in sorted(runs(units)):
+            where, until = first.setdefault(tuple(units[start:end]), ((k, start), end))
+            if where != (k, start):
+                gone |= set(range(max(start, until) if where[0] == k else start, end))
+        left.append([unit for i, unit in enumerate(units) if i not in gone])
+    return left
+
+
+def test_repeated_chunks_match_brute_force(spark):
+    rng = random.Random(21)
+    pool = ["".join(rng.choices("abc xyz", k=rng.choice((1, 3, 8, 15, 30)))).strip() or "-" for _ in range(12)]
+    texts = [[rng.choice(pool) for _ in range(rng.randint(0, 25))] for _ in range(60)]
+
+    def chunks(lines: list[str]) -> set[tuple[int, int]]:
+        borders = {0, len(lines)}
+        for k, line in enumerate(lines):
+            if (xxhash.xxh64_intdigest(line.encode()) >> 32) % line_chunks.SURE_BORDER < len(line):
+                borders |= {k, k + 1}
+        whole = [(s, e) for s in borders for e in borders if e - s >= line_chunks.LEAST_LINES
+                 and sum(map(len, lines[s:e])) >= line_chunks.LEAST_TEXT]
+        return {(s, min(e for t, e in whole if t == s)) for s, _ in whole} | {
+            (max(s for s, t in whole if t == e), e) for _, e in whole}
+
+    docs = spark.createDataFrame([(k, "\n".join(lines)) for k, lines in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(docs).collect()}
+    assert found == {k: "\n".join(lines) for k, lines in enumerate(without_later_places(texts, chunks))}
+
+
+def test_runs_of_sentences_match_brute_force(spark):
+    rng = random.Random(22)
+    pool = [" ".join(rng.choices(("ash", "birch", "elm", "oak"), k=rng.randint(1, 4))) + "." for _ in range(9)]
+    texts = [[rng.choice(pool) for _ in range(rng.randint(0, 6))] for _ in range(80)]
+    assert all(len(" ".join(text).split()) < sentence_spans.LEAST_WORDS for text in texts)
+    kept = without_later_places(texts, lambda units: [(s, s + 3) for s in range(len(units) - 2)])
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"].split() for r in sentence_spans.remove_repeated_spans(docs).collect()}
+    assert found == {k: " ".join(text).split() for k, text in enumerate(kept)}
+
+
+def test_short_sentences_go_together_and_a_single_one_stays(spark):
+    short, single = "We met at noon. Nobody spoke. Then it rained.", " ".join(f"w{k}" for k in range(17)) + " end."
+    rows = [(0, f"First. {short}"), (1, f"{short} Last."), (2, f"One. {single} Two."), (3, f"Three. {single} Four.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in sentence_spans.remove_repeated_spans(docs).collect()}
+    assert found == dict(rows) | {1: "Last."}
+
+
+def test_places_of_a_frequent_key_are_all_found(spark, scratch):
+    rows = [("often", k, 0, 2) for k in range(3000)] + [(f"key {k % 900}", k, 5, 7) for k in range(1800)]
+    spark.createDataFrame(rows, "run string, doc_id long, start long, end long").write.parquet(f"{scratch}/places")
+    found = later_places(spark.read.parquet(f"{scratch}/places"), "run").collect()
+    assert sorted(map(tuple, found)) == sorted([(k, 0, 2) for k in range(1, 3000)] + [(k, 5, 7) for k in range(900, 1800)])
 
 
 # Benchmark passages

@@ -73,7 +73,7 @@ def conform_columns(df: DataFrame, schema: Sequence[tuple[str, str]], by_name: b
         if dtype.lower().startswith("varchar("):
             width = int(dtype[8:-1])
             text = src.cast("string")
-            too_long = too_long | (F.length(text) > width)
+            too_long = too_long | F.coalesce(F.length(text) > width, F.lit(False))
             value = F.substring(text, 1, width) if truncate else F.when(F.length(text) <= width, text)
         else:
             value = src.try_cast(dtype)

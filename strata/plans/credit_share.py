@@ -14,13 +14,13 @@ from strata.session import read_table
 HOUR = timedelta(hours=1)
 
 
-def _hours(start: Column, last: Column) -> Column:
+def clock_hours(start: Column, last: Column) -> Column:
     """The full clock hours from the one that holds ``start`` to the one that holds ``last``."""
     return F.sequence(F.date_trunc("hour", start).cast("timestamp_ntz"), F.date_trunc("hour", last).cast("timestamp_ntz"),
                       F.lit(HOUR))
 
 
-def _micros(time: Column) -> Column:
+def in_micros(time: Column) -> Column:
     return F.unix_micros(time.cast("timestamp"))
 
 
@@ -30,12 +30,12 @@ def running_time(hours: DataFrame, queries: DataFrame) -> DataFrame:
     Intervals that overlap share a clock hour. Both sides are cut at clock hours and meet on warehouse and clock
     hour, an ordinary join on equal keys, which Spark also splits where one warehouse runs most queries.
     """
-    metered = hours.select("warehouse_name", "start_time", F.explode(_hours(
+    metered = hours.select("warehouse_name", "start_time", F.explode(clock_hours(
         F.col("start_time"), F.col("start_time") + HOUR - timedelta(microseconds=1))).alias("clock_hour"))
-    running = queries.select("warehouse_name", "user_name", "began", "ended", F.explode(_hours(
+    running = queries.select("warehouse_name", "user_name", "began", "ended", F.explode(clock_hours(
         F.col("began"), F.col("ended"))).alias("clock_hour"))
-    part = F.least(_micros(F.col("ended")), _micros(F.col("clock_hour") + HOUR), _micros(F.col("start_time") + HOUR)) \
-        - F.greatest(_micros(F.col("began")), _micros(F.col("clock_hour")), _micros(F.col("start_time")))
+    part = F.least(in_micros(F.col("ended")), in_micros(F.col("clock_hour") + HOUR), in_micros(F.col("start_time") + HOUR)) \
+        - F.greatest(in_micros(F.col("began")), in_micros(F.col("clock_hour")), in_micros(F.col("start_time")))
     return metered.join(running, ["warehouse_name", "clock_hour"]).withColumn("micros", part).where("micros > 0").groupBy(
         "warehouse_name", "start_time", "user_name").agg(F.sum("micros").alias("micros"))
 

@@ -118,9 +118,9 @@ def _detail_columns(i: Column) -> list[Column]:
         .alias("toss_decision")]
 
 
-def match_detail(current: DataFrame) -> DataFrame:
-    """One clean row per current match."""
-    return current.select(*_detail_columns(F.col("info")))
+def match_detail(current: DataFrame, *document: str) -> DataFrame:
+    """One clean row per current match; ``document`` names more columns of ``current`` to keep."""
+    return current.select(*document, *_detail_columns(F.col("info")))
 
 
 def match_players(current: DataFrame, *document: str) -> DataFrame:

@@ -98,7 +98,7 @@ def list_stage(files: DataFrame, prefix: str = "", pattern: str | None = None,
     """
     from strata.operators.relational import running_total
 
-    m = files.select("file_name", "last_modified", F.length("content").alias("size"))
+    m = files.select("file_name", "last_modified", F.octet_length("content").alias("size"))
     m = m.filter(F.col("file_name").startswith(prefix))
     if pattern:
         m = m.filter(F.col("file_name").rlike(f"^(?:{pattern})$"))

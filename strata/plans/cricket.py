@@ -227,9 +227,10 @@ def venue_dim(detail: DataFrame) -> DataFrame:
     return _numbered(venue_names(detail), ["venue_name", "city"], "venue_id").select("venue_id", "venue_name", "city")
 
 
-def referee_names(current: DataFrame) -> DataFrame:
+def referee_names(current: DataFrame, *document: str) -> DataFrame:
+    """Distinct officials by name and type; ``document`` names more columns of ``current`` to keep."""
     def named(path: str, kind: str) -> DataFrame:
-        return current.select(F.explode(F.try_variant_get("info", path, "array<string>")).alias("referee_name"),
+        return current.select(*document, F.explode(F.try_variant_get("info", path, "array<string>")).alias("referee_name"),
                               F.lit(kind).alias("referee_type"))
     return named("$.officials.umpires", "umpire").union(
         named("$.officials.match_referees", "match_referee")).distinct()

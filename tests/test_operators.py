@@ -39,9 +39,10 @@ def test_conform_list_and_ids(spark):
     conformed = changes.conform_columns(src, [("name", "varchar(3)"), ("amount", "int")], truncate=True)
     assert [tuple(r) for r in conformed.collect()] == [("abc", 12, True), ("ab", None, False)]
     files = spark.createDataFrame([("a/1.csv", datetime(2024, 1, 1), "xx"), ("a/2.csv", datetime(2024, 1, 1), "yyy"),
-                                   ("b/3.csv", datetime(2024, 1, 1), "z")],
+                                   ("b/3.csv", datetime(2024, 1, 1), "z"), ("c/4.csv", datetime(2024, 1, 1), "éé")],
                                   "file_name string, last_modified timestamp_ntz, content string")
     assert [r.file_name for r in changes.list_stage(files, "a/", r".*[.]csv", size_limit=4).collect()] == ["a/1.csv"]
+    assert changes.list_stage(files, "c/", size_limit=3).count() == 0  # two characters, but four bytes
     ids = changes.assign_ids(spark.range(5).withColumnRenamed("id", "v"), [F.col("v")], start=1, step=2)
     assert sorted(r.id for r in ids.collect()) == [1, 3, 5, 7, 9]
 

@@ -146,7 +146,8 @@ def fingerprint_links(nodes: DataFrame) -> DataFrame:
     crowded = stage(homes.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor"), "crowded")
     calm = homes.join(crowded, "anchor", "left_anti").select(
         "anchor", F.col("node").alias("a"), F.col("print").alias("print_a"))
-    near = spread.join(calm, "anchor").where(
+    # The copies are far more rows than their source's size tells the planner, so neither side may be broadcast.
+    near = spread.join(calm.hint("merge"), "anchor").where(
         (F.col("a") < F.col("node")) & (F.bit_count(F.col("print").bitwiseXOR(F.col("print_a"))) <= MOST_BITS)
     ).select("a", F.col("node").alias("b"))
     if crowded.isEmpty():

@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strata.llm import (
@@ -111,6 +113,14 @@ def test_links_are_the_same_for_crowded_anchors(spark, monkeypatch, crowd):
     assert {i: found.get(i, i) for i in range(len(prints))} == plain_components(dict(enumerate(prints)))
 
 
+def test_copies_around_anchors_are_never_broadcast(spark, scratch):
+    spark.range(3000).select(F.col("id").alias("node"), F.xxhash64("id").alias("print")).write.parquet(scratch + "/nodes")
+    links = simhash.fingerprint_links(spark.read.parquet(scratch + "/nodes"))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[anchor#\d+L\], \[anchor#\d+L\], Inner", plan)
+    assert not re.search(r"BroadcastHashJoin \[anchor#\d+L\], \[anchor#\d+L\], Inner", plan)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(5, 5), (100, 101), (101, 100)], "a long, b long")
     found = dict(components.connected_components(links).collect())

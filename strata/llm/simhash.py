@@ -20,7 +20,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
@@ -155,9 +155,9 @@ def fingerprint_links(nodes: DataFrame) -> DataFrame:
     members = spread.join(crowded, "anchor", "left_semi").select("node", "print").distinct()
     around = members.select("node", F.explode(F.array(F.col("print"), *[
         F.col("print").bitwiseXOR(F.lit(1 << k if k < 63 else -1 << 63)) for k in range(64)])).alias("word"))
-    around = stage(around, "around")
-    least = around.groupBy("word").agg(F.min("node").alias("a"), F.count("*").alias("members")).where("members > 1")
-    return near.unionByName(around.join(least, "word").where("a < node").select("a", F.col("node").alias("b")))
+    # Only 65 fingerprints lie within 1 bit of a word, so a window holds few rows and no side of a join is broadcast.
+    least = F.min("node").over(Window.partitionBy("word"))
+    return near.unionByName(around.select(least.alias("a"), F.col("node").alias("b")).where("a < b"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str = "doc_id",
@@ -172,9 +172,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col:
     nodes = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).withColumnRenamed(
         "fingerprint", "print"), "nodes")
     found = connected_components(fingerprint_links(nodes))
-    classes = nodes.join(found, "node", "left").select(
+    # These tables grow with the documents and are small only as compressed files: no join here may broadcast one.
+    classes = nodes.join(found.hint("merge"), "node", "left").select(
         F.col("print").alias("fingerprint"), F.coalesce("component", "node").alias("component_id"))
-    return prints.join(classes, "fingerprint").select(
+    return prints.join(classes.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

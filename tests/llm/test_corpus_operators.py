@@ -121,6 +121,16 @@ def test_copies_around_anchors_are_never_broadcast(spark, scratch):
     assert not re.search(r"BroadcastHashJoin \[anchor#\d+L\], \[anchor#\d+L\], Inner", plan)
 
 
+def test_tables_that_grow_with_the_corpus_are_never_broadcast(spark, scratch, monkeypatch):
+    monkeypatch.setattr(simhash, "CROWD", 0)
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.concat(F.lit("a b c d "), F.col("id") % 9).alias("text"))
+    plan = simhash.near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and "BroadcastHashJoin" not in plan
+    spark.range(200).select(F.col("id").alias("node"), F.col("id").alias("print")).write.parquet(scratch + "/nodes")
+    links = simhash.fingerprint_links(spark.read.parquet(scratch + "/nodes"))
+    assert not re.search(r"BroadcastHashJoin \[word#", links._jdf.queryExecution().executedPlan().toString())
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(5, 5), (100, 101), (101, 100)], "a long, b long")
     found = dict(components.connected_components(links).collect())
